@@ -15,9 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftlog.plans import analytics, marts, quality, reports, staging
-from liftlog.sources import tables
+from liftlog import schemas
+from liftlog.plans import analytics, export, incremental, marts, quality, refresh, reports, staging
+from liftlog.plans import uploads as uploads_plan
+from liftlog.sources import csv_uploads, tables
 from liftlog.sources.store import TableStore
 
 # Reporting date of the shipped jobs: the day after the logs' last date.
@@ -271,3 +274,109 @@ def body_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.future_dated_rows(tables.workout_sets(spark, data_dir))
+
+
+# ---------------------------------------------------------------- uploads and loads
+
+
+def parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_uploads.parse_uploads(tables.uploads(spark, data_dir))
+
+
+def upload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads_plan.upload_checks(tables.uploads(spark, data_dir)).select(*uploads_plan.CHECK_COLUMNS)
+
+
+def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records failing typing, written to the ``quarantine_upload_rejects`` table."""
+    typed = uploads_plan.typed_records(csv_uploads.parse_uploads(tables.uploads(spark, data_dir)))
+    return _materialize(spark, data_dir, "quarantine_upload_rejects", uploads_plan.upload_rejects(typed))
+
+
+def _apply(spark: SparkSession, data_dir: str, kind: str, raw: DataFrame, table: str) -> DataFrame:
+    store = TableStore.for_data(spark, data_dir)
+    new_raw, checks = uploads_plan.apply_uploads(raw, tables.uploads(spark, data_dir), kind)
+    store.write(f"upload_outcomes_{kind}", checks.select(*uploads_plan.CHECK_COLUMNS))
+    store.write(table, new_raw)
+    return store.read(table)
+
+
+def apply_workout_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New raw workout table from each athlete's latest loadable upload; outcomes recorded."""
+    return _apply(spark, data_dir, "workout_log", tables.workout_sets(spark, data_dir), "raw_workout_log")
+
+
+def apply_weight_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New raw weigh-in table from each athlete's latest loadable upload; outcomes recorded."""
+    return _apply(spark, data_dir, "weight_log", tables.weigh_ins(spark, data_dir), "raw_weight_log")
+
+
+def append_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw workout rows plus every loadable workout upload, appended without rewriting.
+
+    The given raw table is registered as the base version (not copied) and
+    the typed upload records are appended as one new segment.
+    """
+    store = TableStore.for_data(spark, data_dir)
+    store.register("raw_workout_log_appended", tables.table_path(data_dir, "workout_sets"))
+    store.append("raw_workout_log_appended", uploads_plan.loadable_records(tables.uploads(spark, data_dir)))
+    columns = [f.name for f in schemas.WORKOUT_SETS.fields]
+    return store.read("raw_workout_log_appended").select(*columns)
+
+
+# ---------------------------------------------------------------- merges, refresh, export
+
+
+def _split_by_entry(raw: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+    at = F.col("entered_at")
+    stamp = F.lit(cutoff.isoformat()).cast("timestamp")
+    return raw.where(at < stamp), raw.where(at >= stamp)
+
+
+def incremental_session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the session mart of rows entered before the cut-off, then merge the later rows into it."""
+    store = TableStore.for_data(spark, data_dir, area="merge")
+    raw = tables.workout_sets(spark, data_dir)
+    before, after = _split_by_entry(raw, MERGE_CUTOFF)
+    store.write("fct_workout_session", marts.fct_workout_session(staging.stg_workout_log(before)))
+    merged = incremental.merge_sessions(
+        store.read("fct_workout_session"), staging.stg_workout_log(raw), staging.stg_workout_log(after)
+    )
+    store.write("fct_workout_session", merged)
+    return store.read("fct_workout_session")
+
+
+def incremental_pr_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the PR tracker of rows entered before the cut-off, then rebuild only the series later rows touch."""
+    store = TableStore.for_data(spark, data_dir, area="merge")
+    raw = tables.workout_sets(spark, data_dir)
+    before, after = _split_by_entry(raw, MERGE_CUTOFF)
+    store.write("fct_pr_tracker", marts.fct_pr_tracker(marts.fct_workout_session(staging.stg_workout_log(before))))
+    merged = incremental.merge_pr_tracker(
+        store.read("fct_pr_tracker"),
+        marts.fct_workout_session(staging.stg_workout_log(raw)),
+        staging.stg_workout_log(after),
+    )
+    store.write("fct_pr_tracker", merged)
+    return store.read("fct_pr_tracker")
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load uploads into both raw tables, then rebuild staging and marts; returns row counts."""
+    store = TableStore.for_data(spark, data_dir, area="refresh")
+    return refresh.refresh_all(
+        spark, store, tables.workout_sets(spark, data_dir), tables.weigh_ins(spark, data_dir), tables.uploads(spark, data_dir)
+    )
+
+
+def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five endpoint reports as JSON folders; returns records written per report."""
+    store = TableStore.for_data(spark, data_dir, area="export")
+    reports_by_name = {
+        "weight_trend": weight_trend(spark, data_dir).drop("position"),
+        "session_report": session_report(spark, data_dir),
+        "progress_report": progress_report(spark, data_dir),
+        "summary_stats": summary_stats(spark, data_dir),
+        "set_log": reports.set_log(staged_sets(spark, data_dir)),
+    }
+    return export.export_reports(spark, store.root, reports_by_name)
