@@ -23,6 +23,11 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return (row["n"], row["h"])
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -32,6 +37,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
     if checkpoint:
         shared_work_dir(edges.sparkSession)
     e = _canonical(edges)
+    if checkpoint:
+        e = e.persist().checkpoint()
+    signature = _signature(e)
     for _ in range(MAX_ROUNDS):
         # Each vertex points to the smallest neighbour-or-self it knows.
         both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -45,13 +53,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
         )
         nxt = _canonical(moved)
         if checkpoint:
-            nxt = nxt.checkpoint()
-        changed = nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() + e.join(
-            nxt, ["src", "dst"], "left_anti"
-        ).limit(1).count()
+            nxt = nxt.persist().checkpoint()
+        # Rounds only ever lower labels, so an unchanged edge set (same size
+        # and same 64-bit hash sum) means the stars have formed.
+        nxt_signature = _signature(nxt)
+        e.unpersist()
         e = nxt
-        if changed == 0:
+        if nxt_signature == signature:
             break
+        signature = nxt_signature
     # After convergence every component is a star around its smallest vertex.
     labels = e.groupBy("dst").agg(F.min("src").alias("component")).withColumnRenamed("dst", "id")
     labels = labels.unionByName(e.select(F.col("src").alias("id"), F.col("src").alias("component")))

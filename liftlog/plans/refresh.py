@@ -1,6 +1,7 @@
 """The full refresh: load uploads, then rebuild staging and marts.
 
-The workout chain and the body-weight chain commit independently: each
+Uploads are parsed and typed once and stored with their outcomes.  The
+workout chain and the body-weight chain then commit independently: each
 writes its raw table, then its marts, and a failure in one leaves the other
 chain's results in place.  Every table is written as a new version in the
 store, so a failed or stopped run keeps the previous tables readable and a
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.plans import marts, staging
-from liftlog.plans.uploads import CHECK_COLUMNS, apply_uploads
+from liftlog.plans.uploads import apply_uploads, typed_records, upload_checks
+from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.sources.store import TableStore
 
 RELATIONS = (
@@ -29,9 +31,17 @@ RELATIONS = (
 )
 
 
-def _workout_chain(spark: SparkSession, store: TableStore, workout_sets: DataFrame, uploads: DataFrame) -> None:
-    raw, checks = apply_uploads(workout_sets, uploads, "workout_log")
-    store.write("upload_outcomes_workout_log", checks.select(*CHECK_COLUMNS))
+def _parsed(spark: SparkSession, store: TableStore, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse and type every upload once; both chains read the stored records and outcomes."""
+    typed = typed_records(parse_uploads(uploads))
+    store.write("upload_records", typed)
+    typed = store.read("upload_records")
+    store.write("upload_outcomes", upload_checks(uploads, typed))
+    return typed, store.read("upload_outcomes")
+
+
+def _workout_chain(spark: SparkSession, store: TableStore, workout_sets: DataFrame, uploads: DataFrame, parsed) -> None:
+    raw, _ = apply_uploads(workout_sets, uploads, "workout_log", *parsed)
     store.write("raw_workout_log", raw)
     staged = staging.stg_workout_log(store.read("raw_workout_log"))
     staged.createOrReplaceTempView("stg_workout_log")
@@ -39,9 +49,8 @@ def _workout_chain(spark: SparkSession, store: TableStore, workout_sets: DataFra
     store.write("fct_pr_tracker", marts.fct_pr_tracker(store.read("fct_workout_session")))
 
 
-def _weight_chain(spark: SparkSession, store: TableStore, weigh_ins: DataFrame, uploads: DataFrame) -> None:
-    raw, checks = apply_uploads(weigh_ins, uploads, "weight_log")
-    store.write("upload_outcomes_weight_log", checks.select(*CHECK_COLUMNS))
+def _weight_chain(spark: SparkSession, store: TableStore, weigh_ins: DataFrame, uploads: DataFrame, parsed) -> None:
+    raw, _ = apply_uploads(weigh_ins, uploads, "weight_log", *parsed)
     store.write("raw_weight_log", raw)
     staged = staging.stg_weight_log(store.read("raw_weight_log"))
     staged.createOrReplaceTempView("stg_weight_log")
@@ -52,10 +61,11 @@ def refresh_all(
     spark: SparkSession, store: TableStore, workout_sets: DataFrame, weigh_ins: DataFrame, uploads: DataFrame
 ) -> DataFrame:
     """Run both chains and return ``table_name, row_count`` for the seven relations."""
+    parsed = _parsed(spark, store, uploads)
     errors = []
     for chain, raw in ((_workout_chain, workout_sets), (_weight_chain, weigh_ins)):
         try:
-            chain(spark, store, raw, uploads)
+            chain(spark, store, raw, uploads, parsed)
         except Exception as exc:  # the other chain still commits; the failure is raised below
             errors.append(exc)
     if errors:

@@ -116,14 +116,20 @@ def latest_loadable(checks: DataFrame, kind: str) -> DataFrame:
     return best.select("athlete_id", F.col("_b.upload_id").alias("upload_id"), F.col("_b.uploaded_at").alias("uploaded_at"))
 
 
-def apply_uploads(raw: DataFrame, uploads: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+def apply_uploads(
+    raw: DataFrame, uploads: DataFrame, kind: str, typed: DataFrame | None = None, checks: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Replace each athlete's raw rows with their latest loadable upload of ``kind``.
 
     Returns ``(new_raw_table, checks)``.  Athletes without a loadable upload
     keep their rows exactly; nothing is deduplicated, trimmed or dropped.
+    ``typed`` and ``checks`` may be passed in when already computed (for
+    example read back from a stored table) so files are parsed once.
     """
-    typed = typed_records(parse_uploads(uploads))
-    checks = upload_checks(uploads, typed)
+    if typed is None:
+        typed = typed_records(parse_uploads(uploads))
+    if checks is None:
+        checks = upload_checks(uploads, typed)
     chosen = latest_loadable(checks, kind)
     new_rows = _loaded_rows(typed.join(chosen.select("upload_id"), "upload_id", "left_semi"), chosen, kind)
     kept = raw.join(chosen.select("athlete_id"), "athlete_id", "left_anti")
