@@ -1,20 +1,25 @@
-"""Every job with reference SQL returns exactly the reference rows at sf0.01."""
+"""Every job with reference SQL returns exactly the reference rows, on sf0.01 and on the odd tables."""
+
+import os
 
 import pytest
 
 from liftlog import jobs
 from liftlog.plans import reference_sql, reference_sql_names
 from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.conftest import data_root
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    path = os.path.join(data_root(), request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    df = getattr(jobs, name)(spark, path)
     columns = df.columns
     got = spark_rows(df, columns)
     want = duck_rows(con, reference_sql(name), columns)
