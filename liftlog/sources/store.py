@@ -67,6 +67,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Live versions this store object committed itself; other writers are
+        # seen by reading the commit log.
+        self._known: dict = {}
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, area: str = "store") -> "TableStore":
@@ -110,11 +113,13 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._commit(name, version, path, "replace", None)
+        self._known[name] = [{"path": path, "mode": "replace", "segment": None}]
         return path
 
     def register(self, name: str, path: str) -> None:
         """Make existing Parquet data the current version of a table, without copying it."""
         self._commit(name, _new_version(), path, "replace", None)
+        self._known[name] = [{"path": path, "mode": "replace", "segment": None}]
 
     def append(self, name: str, df: DataFrame, segment: str | None = None) -> str | None:
         """Add the rows of ``df`` to a table without rewriting existing rows.
@@ -127,10 +132,14 @@ class TableStore:
         version = _new_version()
         path = f"{self.root}/{name}/data/{version}"
         df.write.mode("errorifexists").parquet(path)
+        live = self._live(name)
         self._commit(name, version, path, "append", segment)
+        self._known[name] = [*live, {"path": path, "mode": "append", "segment": segment}]
         return path
 
     def _live(self, name: str) -> list:
+        if name in self._known:
+            return list(self._known[name])
         rows = self.commits(name)
         live: list = []
         for r in rows:
