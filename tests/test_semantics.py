@@ -1,4 +1,4 @@
-"""Edge cases of the cleaning, session, PR, weight and report rules on small hand-built logs."""
+"""Edge cases of the cleaning, session, PR, weight and report rules on small logs made up for these tests."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""CSV upload parsing, typing rules, checks and loads on small made-up uploads."""
+"""CSV upload parsing, typing rules, checks and loads on small uploads made up for these tests (some deliberately malformed)."""
 
 import csv
 import datetime as dt
