@@ -81,7 +81,7 @@ def upload_rejects(typed: DataFrame) -> DataFrame:
     )
 
 
-def _loaded_rows(typed: DataFrame, uploads_meta: DataFrame, kind: str) -> DataFrame:
+def loaded_rows(typed: DataFrame, uploads_meta: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the given uploads in the raw table's layout (plus ``upload_id``), entered at upload time."""
     rows = typed.join(uploads_meta.select("upload_id", "uploaded_at"), "upload_id")
     if kind == "workout_log":
@@ -131,7 +131,7 @@ def apply_uploads(
     if checks is None:
         checks = upload_checks(uploads, typed)
     chosen = latest_loadable(checks, kind)
-    new_rows = _loaded_rows(typed.join(chosen.select("upload_id"), "upload_id", "left_semi"), chosen, kind)
+    new_rows = loaded_rows(typed.join(chosen.select("upload_id"), "upload_id", "left_semi"), chosen, kind)
     kept = raw.join(chosen.select("athlete_id"), "athlete_id", "left_anti")
     schema = WORKOUT_SETS if kind == "workout_log" else WEIGH_INS
     columns = [f.name for f in schema.fields]
@@ -143,6 +143,6 @@ def loadable_records(uploads: DataFrame, kind: str = "workout_log") -> DataFrame
     typed = typed_records(parse_uploads(uploads))
     checks = upload_checks(uploads, typed)
     passing = checks.where(F.col("passes") & (F.col("kind") == F.lit(kind))).select("upload_id", "uploaded_at")
-    rows = _loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, kind)
+    rows = loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, kind)
     schema = WORKOUT_SETS if kind == "workout_log" else WEIGH_INS
     return rows.select(*[f.name for f in schema.fields])

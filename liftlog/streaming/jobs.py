@@ -16,7 +16,7 @@ from liftlog.operators.groups import keep_groups
 from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import marts, staging
 from liftlog.plans.marts import SESSION_KEYS
-from liftlog.plans.uploads import CHECK_COLUMNS, _loaded_rows, typed_records, upload_checks
+from liftlog.plans.uploads import CHECK_COLUMNS, loaded_rows, typed_records, upload_checks
 from liftlog.schemas import WORKOUT_SETS
 from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.streaming import changelog
@@ -216,7 +216,7 @@ def start_upload_ingest(uploads: DataFrame, folder: str, checkpoint: str, trigge
         checks = upload_checks(fresh, typed)
         changelog.write_batch(checks.select(*CHECK_COLUMNS, "uploaded_at"), outcomes_log, batch_id)
         passing = checks.where(F.col("passes") & (F.col("kind") == "workout_log")).select("upload_id", "uploaded_at")
-        rows = _loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, "workout_log")
+        rows = loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, "workout_log")
         changelog.write_batch(rows, records_log, batch_id)
 
     return _start(uploads, checkpoint, trigger, "append", sink)
