@@ -28,21 +28,20 @@ def _signature(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst`` of
-    the same type.  Returns ``id, component``.
+    the same type.  Returns ``id, component``.  Raises ``RuntimeError`` if the
+    labels still change after ``MAX_ROUNDS`` rounds; unfinished labels are
+    never returned.
     """
-    if checkpoint:
-        shared_work_dir(edges.sparkSession)
-    e = _canonical(edges)
-    if checkpoint:
-        e = e.persist().checkpoint()
-    signature = _signature(e)
+    shared_work_dir(edges.sparkSession)
+    stars = _canonical(edges).checkpoint()
+    signature = _signature(stars)
     for _ in range(MAX_ROUNDS):
         # Each vertex points to the smallest neighbour-or-self it knows.
-        both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = stars.select("src", "dst").unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         best = both.groupBy("src").agg(F.min("dst").alias("m"))
         best = best.select("src", F.least("src", "m").alias("m"))
         # Re-hang every edge end on the smallest label of its vertex.
@@ -51,20 +50,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
             .select(F.col("m").alias("src"), F.col("dst"))
             .unionByName(best.select(F.col("src").alias("src"), F.col("m").alias("dst")))
         )
-        nxt = _canonical(moved)
-        if checkpoint:
-            nxt = nxt.persist().checkpoint()
+        stars = _canonical(moved).checkpoint()
         # Rounds only ever lower labels, so an unchanged edge set (same size
         # and same 64-bit hash sum) means the stars have formed.
-        nxt_signature = _signature(nxt)
-        e.unpersist()
-        e = nxt
-        if nxt_signature == signature:
+        previous, signature = signature, _signature(stars)
+        if signature == previous:
             break
-        signature = nxt_signature
+    else:
+        raise RuntimeError(f"connected components did not settle within {MAX_ROUNDS} rounds")
     # After convergence every component is a star around its smallest vertex.
-    labels = e.groupBy("dst").agg(F.min("src").alias("component")).withColumnRenamed("dst", "id")
-    labels = labels.unionByName(e.select(F.col("src").alias("id"), F.col("src").alias("component")))
+    labels = stars.select(F.col("dst").alias("id"), F.col("src").alias("component")).unionByName(
+        stars.select(F.col("src").alias("id"), F.col("src").alias("component"))
+    )
     labels = labels.groupBy("id").agg(F.min("component").alias("component"))
     return vertices.select("id").distinct().join(labels, "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")

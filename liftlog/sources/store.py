@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +36,19 @@ _COMMIT_SCHEMA = T.StructType(
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from the session (``spark.checkpoint.dir``, then the context's
-    checkpoint folder); when neither is set, fall back to a folder inside
-    the session's warehouse location, and register it as the checkpoint
-    folder so ``DataFrame.checkpoint`` works.
+    Read from the session's ``spark.checkpoint.dir``, else from the context's
+    checkpoint folder.  Raises ``ValueError`` when neither is set: a folder
+    chosen here could be local to one machine, where other executors would
+    not find the files.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        base = conf_dir
-    else:
-        ctx_dir = spark.sparkContext.getCheckpointDir()
-        if ctx_dir:
-            base = ctx_dir
-        else:
-            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_liftlog"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
-    return base.rstrip("/")
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    base = base.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{base}/rdd")
+    return base
 
 
 def _new_version() -> str:
@@ -74,7 +69,7 @@ class TableStore:
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, area: str = "store") -> "TableStore":
         """A store for outputs derived from one input folder, under the shared work folder."""
-        scope = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        scope = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{shared_work_dir(spark)}/liftlog/{area}/{scope}")
 
     def _log(self, name: str) -> str:
