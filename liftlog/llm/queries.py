@@ -13,10 +13,21 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.llm import byte_bpe, license_scan, line_quality, sharding, weighted_minhash
+from liftlog.llm import (
+    byte_bpe,
+    license_scan,
+    line_quality,
+    quality_classifier,
+    sharding,
+    simhash_dedup,
+    source_mixing,
+    toxicity,
+    training,
+    weighted_minhash,
+)
 from liftlog.sources.tables import table_path
 
 SHARDS = 24
@@ -87,3 +98,46 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents so that their sources weigh 5, 2, 1, 5, ... with at most three passes over any source."""
+    sized = documents(spark, data_dir).select("doc_id", "source", source_mixing.count_words("text").alias("size"))
+    return source_mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "pieces")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints are within four bits, directly or in steps."""
+    grouped = simhash_dedup.near_duplicate_groups(documents(spark, data_dir).select("doc_id", "text"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+# Documents are held out from training by a checksum of their id: (divisor, remainder held out).
+TOXICITY_FOLD = (3, 1)
+QUALITY_FOLD = (4, 2)
+DECISION = 0.7
+
+
+def _held_out(fold: tuple[int, int]) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % fold[0] == fold[1], F.lit(False))
+
+
+def _labelled(spark: SparkSession, data_dir: str, label: str, rows: int, fold: tuple[int, int]) -> DataFrame:
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return training.labelled_sample(documents(spark, data_dir), labels, label, rows, learn=~_held_out(fold))
+
+
+def _decided(scored: DataFrame, fold: tuple[int, int]) -> DataFrame:
+    return scored.select("doc_id", _held_out(fold).alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model trained on the labelled ones outside the held-out third."""
+    model = toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic", toxicity.TRAINING_ROWS, TOXICITY_FOLD))
+    return _decided(toxicity.score_toxicity(documents(spark, data_dir).select("doc_id", "text"), model), TOXICITY_FOLD)
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality with a model trained on the labelled ones outside the held-out quarter."""
+    model = quality_classifier.fit_quality(_labelled(spark, data_dir, "quality", quality_classifier.TRAINING_ROWS, QUALITY_FOLD))
+    return _decided(quality_classifier.score_quality(documents(spark, data_dir).select("doc_id", "text"), model), QUALITY_FOLD)
