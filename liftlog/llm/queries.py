@@ -24,6 +24,7 @@ from liftlog.llm import (
     sharding,
     simhash_dedup,
     source_mixing,
+    substring_dedup,
     toxicity,
     training,
     weighted_minhash,
@@ -31,6 +32,7 @@ from liftlog.llm import (
 from liftlog.sources.tables import table_path
 
 SHARDS = 24
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with the multilingual byte-level vocabulary, decode the ids again, and digest both."""
-    vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     coded = byte_bpe.encode_texts(documents(spark, data_dir).select("doc_id", "text"), vocabulary).select("doc_id", "ids")
     digits = [b"%d," % i for i in range(len(vocabulary))]
 
@@ -131,13 +133,30 @@ def _decided(scored: DataFrame, fold: tuple[int, int]) -> DataFrame:
     return scored.select("doc_id", _held_out(fold).alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model that all jobs use, trained outside the held-out third of the labelled documents."""
+    return toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic", toxicity.TRAINING_ROWS, TOXICITY_FOLD))
+
+
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity with a model trained on the labelled ones outside the held-out third."""
-    model = toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic", toxicity.TRAINING_ROWS, TOXICITY_FOLD))
-    return _decided(toxicity.score_toxicity(documents(spark, data_dir).select("doc_id", "text"), model), TOXICITY_FOLD)
+    scored = toxicity.score_toxicity(documents(spark, data_dir).select("doc_id", "text"), toxicity_model(spark, data_dir))
+    return _decided(scored, TOXICITY_FOLD)
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for quality with a model trained on the labelled ones outside the held-out quarter."""
     model = quality_classifier.fit_quality(_labelled(spark, data_dir, "quality", quality_classifier.TRAINING_ROWS, QUALITY_FOLD))
     return _decided(quality_classifier.score_quality(documents(spark, data_dir).select("doc_id", "text"), model), QUALITY_FOLD)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has, from all documents."""
+    cleaned = substring_dedup.remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
+
+    def digest(batches):
+        for batch in batches:
+            kept = [hashlib.sha256(b" ".join((t.as_py() or "").encode().split())).hexdigest() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_words", "n_removed")), pa.array(kept)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+    return cleaned.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -134,6 +134,22 @@ def _bits(first: int, end: int):
     return F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << (end - first)) - 1))
 
 
+def _grouped(docs: DataFrame, size: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The stored documents, numbered, and for each fingerprint its group's ``component_id`` and the row that stands for it."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
+    numbered = add_fingerprints(docs, size).select(F.struct(*docs.columns).alias("row"), "fingerprint", F.monotonically_increasing_id().alias("number"))
+    stored = set_aside(numbered, "simhash-documents")
+    links = linked_fingerprints(stored, max_bits).distinct()
+    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
+    groups = connected_components(ends, links).withColumnRenamed("id", "fingerprint")
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "number"))
+    prints = stored.groupBy("fingerprint").agg(first.alias("first")).join(groups, "fingerprint", "left")
+    prints = prints.withColumn("component", F.coalesce("component", "fingerprint"))
+    named = prints.groupBy("component").agg(F.min("first").alias("chosen"))
+    return stored, prints.join(named, "component").select("fingerprint", F.col("chosen.doc_id").alias("component_id"), F.col("chosen.number").alias("kept"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable over links.
 
@@ -142,13 +158,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits:
     join groups but do not name them; a group of such rows only has a NULL
     ``component_id``.  Repeated rows are kept.
     """
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    stored = set_aside(add_fingerprints(docs.drop("component_id"), size), "simhash-documents")
-    links = linked_fingerprints(stored, max_bits).distinct()
-    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
-    groups = connected_components(ends, links).withColumnRenamed("id", "fingerprint")
-    first = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    first = first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return stored.join(first.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
+    stored, prints = _grouped(docs.drop("fingerprint", "component_id"), size, max_bits)
+    return stored.join(prints, "fingerprint").select("row.*", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` from each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Groups are those of ``near_duplicate_groups``.  Of rows with the same id one
+    stays; a NULL ``doc_id`` stands for its group only if all of them are NULL.
+    """
+    stored, prints = _grouped(docs, size, max_bits)
+    kept = prints.select(F.col("kept").alias("number")).distinct()
+    return stored.join(kept, "number", "left_semi").select("row.*")
