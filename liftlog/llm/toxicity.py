@@ -23,6 +23,8 @@ from liftlog.llm.linear_svm import fit_hinge, fit_probability, probability
 
 # Training documents per class, at most.
 TRAINING_ROWS = 2_000
+# Probabilities need this many toxic documents that were not trained on; with fewer, all of the sample sets them.
+ENOUGH_TOXIC = 50
 LANDMARKS = 192
 # A stretch is the triples that begin at four neighbouring letters and span six letters at most.
 STARTS, SPAN, DECAY = 4, 6, 0.7
@@ -176,7 +178,7 @@ def _witnesses(toxic: list[np.ndarray], clean: list[np.ndarray]) -> list[np.ndar
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Train on the ``text`` and ``label`` of a bounded sample; a quarter of it sets the probabilities.
+    """Train on the ``text`` and ``label`` of a bounded sample, a quarter of which only sets the probabilities.
 
     Without examples of both classes every score is the share of toxic examples
     (one half if there are none).
@@ -204,7 +206,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
         table = _fit_table(np.array(witnesses), np.array(negatives), rng)
     worst = np.array([worst_words(c, table)[0] for c in codes])
     model = ToxicityModel(table, fit_hinge(worst[cut:], labels[cut:], TOP_WORDS), 1.0, 0.0)
-    test = slice(0, cut) if len(set(labels[:cut])) == 2 else slice(0, len(labels))
+    test = slice(0, cut) if labels[:cut].sum() >= ENOUGH_TOXIC else slice(0, len(labels))
     model.slope, model.offset = fit_probability(worst[test] @ model.word_weights[:-1] + model.word_weights[-1], labels[test])
     return model
 
