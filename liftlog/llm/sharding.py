@@ -19,6 +19,8 @@ from pyspark.sql.window import Window
 from liftlog.llm.storage import set_aside
 
 SLICE_ROWS = 20_000
+# A matrix up to this size is sent to every task; a larger one is joined by part.
+BROADCAST_BYTES = 1 << 25
 # monotonically_increasing_id numbers the rows of each part in strides of this size.
 _STRIDE = 1 << 33
 
@@ -75,6 +77,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         [(r["part"], c) for r, c in zip(sizes, np.cumsum(matrix, axis=1).tolist(), strict=True)],
         "part long, bounds array<long>",
     )
+    if matrix.nbytes <= BROADCAST_BYTES:
+        bounds = F.broadcast(bounds)
     # Second permutation: a fresh random key per row, cut into slices of even width so that many
     # tasks share the ordering of one shard.
     slices = max(1, int(matrix.sum()) // (shards * SLICE_ROWS))
