@@ -149,7 +149,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     is_head = (F.col("block") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("head_id")) & (F.col("tie") == F.col("head_tie"))
     own = F.struct(F.col("block"), F.lit(False).alias("copy"))
     to = F.when(F.col("of").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("goes_to").alias("block"), F.lit(True).alias("copy"))))
-    dealt = placed.join(after, is_head, "left").select("doc_id", "text", "tie", F.inline(to))
+    # ``after`` has a row per shuffle partition at most, so it can go to every task.
+    dealt = placed.join(F.broadcast(after), is_head, "left").select("doc_id", "text", "tie", F.inline(to))
     ordered = dealt.repartition("block").sortWithinPartitions("block", "copy", F.desc_nulls_last("doc_id"), F.desc("tie"))
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
