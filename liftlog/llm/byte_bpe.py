@@ -29,8 +29,8 @@ _LATIN_PATTERN = (
     "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
 ).format(**_LATIN)
 # Encoded pieces a task remembers; beyond that it starts afresh, to bound memory.
-REMEMBERED_PIECES = 800_000
-CORPUS_BYTES = 1 << 24
+REMEMBERED_PIECES = 300_000
+CORPUS_BYTES = 1 << 23
 _NONE = 1 << 40
 
 

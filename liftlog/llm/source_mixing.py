@@ -22,7 +22,7 @@ BLOCK_WORDS = 64
 MAX_PASSES = 3
 WEIGHTS = (5, 2, 1)
 # Slots or documents that one task puts in order.
-CHUNK = 1 << 16
+CHUNK = 1 << 12
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
