@@ -23,6 +23,8 @@ MAX_PASSES = 3
 WEIGHTS = (5, 2, 1)
 # Slots or documents that one task puts in order.
 CHUNK = 1 << 12
+# The list of sources is sent to every task up to this length, and joined beyond it.
+BROADCAST_SOURCES = 100_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,6 +92,9 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, passes: int = MAX_PAS
         f"name {rows.schema['of'].dataType.simpleString()}, src int, source_size long, target double, blocks long, parts long",
     )
 
+    if len(names) <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
+
     bounds = np.cumsum(targets) / max(sum(targets), 1.0)
 
     @F.pandas_udf("int")
