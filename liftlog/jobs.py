@@ -369,14 +369,23 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five endpoint reports as JSON folders; returns records written per report."""
+def export_reports_json(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, day_type: str = "all", search: str = "", ordered: bool = False
+) -> DataFrame:
+    """Write the five endpoint reports as JSON folders; returns records written per report.
+
+    ``day_type`` and ``search`` filter the set log.  With ``ordered`` each report's
+    files hold its rows in serving order, at the price of a sort.
+    """
     store = TableStore.for_data(spark, data_dir, area="export")
+    trained = sessions(spark, data_dir)
     reports_by_name = {
-        "weight_trend": weight_trend(spark, data_dir).drop("position"),
-        "session_report": session_report(spark, data_dir),
-        "progress_report": progress_report(spark, data_dir),
-        "summary_stats": summary_stats(spark, data_dir),
-        "set_log": reports.set_log(staged_sets(spark, data_dir)),
+        "weight_trend": weight_trend(spark, data_dir),
+        "session_report": reports.session_report(trained),
+        "progress_report": reports.progress_report(trained, as_of),
+        "summary_stats": reports.summary_stats(staged_weights(spark, data_dir), trained, as_of),
+        "set_log": reports.set_log(staged_sets(spark, data_dir), day_type=day_type, search=search),
     }
+    if ordered:
+        reports_by_name = {name: export.in_serving_order(name, df) for name, df in reports_by_name.items()}
     return export.export_reports(spark, store.root, reports_by_name)

@@ -12,6 +12,22 @@ from pyspark.sql import functions as F
 from liftlog.sources.json_export import write_json_records
 
 
+# Order in which the dashboard expects each report, per athlete; NULLs come last.
+SERVING_ORDER = {
+    "weight_trend": ("date", "position"),
+    "session_report": ("date", "exercise", "side"),
+    "progress_report": ("day_type", "-days_since_progress", "exercise_label"),
+    "set_log": ("-date", "exercise", "side", "set_number"),
+}
+
+
+def in_serving_order(name: str, report: DataFrame) -> DataFrame:
+    """Rows of a report in serving order; a leading minus stands for descending."""
+    keys = SERVING_ORDER.get(name, ())
+    columns = [F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in keys]
+    return report.orderBy("athlete_id", *columns)
+
+
 def export_reports(spark: SparkSession, root: str, reports: dict) -> DataFrame:
     """Write each report to ``root/<run>/<name>`` and return ``report, records`` read back from the files."""
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -35,14 +35,16 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, output_mode: str, sink
 
 
 def start_dedupe_sets(
-    arrivals: DataFrame, out: str, checkpoint: str, trigger: dict, watermark: str = "1 day"
+    arrivals: DataFrame, out: str, checkpoint: str, trigger: dict, watermark: str | None = None
 ) -> StreamingQuery:
     """Append each distinct raw row once (all nine columns, NULL equal to NULL).
 
-    Copies of a row carry the same ``entered_at``, so ``entered_at`` is both
-    part of the key and the watermark: state only holds the last day of keys.
+    Rows may arrive in any order, so every key stays in the state.  Where files
+    are known to arrive in ``entered_at`` order, a ``watermark`` bounds the state to
+    that span; rows that are later than it are then dropped.
     """
-    deduped = arrivals.withWatermark("entered_at", watermark).dropDuplicates(list(RAW_COLUMNS))
+    timed = arrivals.withWatermark("entered_at", watermark) if watermark else arrivals
+    deduped = timed.dropDuplicates(list(RAW_COLUMNS))
     return _start(deduped, checkpoint, trigger, "append", out)
 
 
