@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 21
 CHUNK_WORDS = 1 << 17
+# Bytes and rows of one batch that Spark hands to a Python worker.  The defaults suit short rows.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22, "spark.sql.execution.arrow.maxRecordsPerBatch": 2_000}
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(b" \t\n\v\f\r")] = True
@@ -39,6 +41,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers are used again; what this task no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
+
+
+def map_batches(df: DataFrame, make, schema) -> DataFrame:
+    """``df.mapInArrow``, with the session's batch limits lowered to ``BATCH_LIMITS`` where they are higher."""
+    conf = df.sparkSession.conf
+    for name, limit in BATCH_LIMITS.items():
+        current = conf.get(name, "")
+        if not current.isdigit() or not 0 < int(current) <= limit:
+            conf.set(name, str(limit))
+    return df.mapInArrow(make, schema)
 
 
 def add_columns(df: DataFrame, columns: str, make) -> DataFrame:
@@ -54,7 +68,7 @@ def add_columns(df: DataFrame, columns: str, make) -> DataFrame:
         for batch, made in make(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *new.names])
 
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, *new.fields]))
+    return map_batches(df, run, T.StructType([*df.schema.fields, *new.fields]))
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlog.llm.batches import Words, encoded, text_slices, window_hashes
+from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
 from liftlog.llm.storage import set_aside
 
 MIN_WORDS = 50
@@ -92,7 +92,7 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
         f"row {packed.schema['row'].dataType.simpleString()}, text_hash long, n_words long, word_chars long, n_symbols long, "
         "n_dup_lines long, n_repeat_words long, lines array<struct<hash:bigint,words:bigint>>"
     )
-    measured = packed.mapInArrow(_measure, schema)
+    measured = map_batches(packed, _measure, schema)
     return set_aside(measured.select("row.*", *_MEASURES.names, F.monotonically_increasing_id().alias("number")), "line-measures")
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlog.llm.batches import Words, encoded, text_slices, window_hashes
+from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
 from liftlog.llm.fm_index import WindowIndex
 
 WINDOW_WORDS = 50
@@ -61,7 +61,7 @@ def _repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
             document = batch.column("document").to_numpy()[words.text[first]]
             yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor.view(np.int64)), "document": pa.array(document)})
 
-    anchors = keyed.select("text", "document").mapInArrow(run, "anchor long, document long")
+    anchors = map_batches(keyed.select("text", "document"), run, "anchor long, document long")
     spread = anchors.groupBy("anchor").agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a <> b")
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     rows = spread.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
@@ -189,5 +189,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     keyed = packed.withColumn("document", F.xxhash64("doc_id", "text"))
     cuts = _repeats(keyed.select("text", "document", "doc_id"), window).groupBy("document", "doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     joined = keyed.join(cuts, ["document", "doc_id"], "left").select("row", "text", "cuts")
-    cleaned = joined.mapInArrow(_remove, f"row {packed.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long")
+    cleaned = map_batches(joined, _remove, f"row {packed.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long")
     return cleaned.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in names], "n_words", "n_removed")

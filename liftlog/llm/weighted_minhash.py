@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlog.llm.batches import Words, add_columns, encoded, mix, text_slices
+from liftlog.llm.batches import Words, add_columns, encoded, map_batches, mix, text_slices
 
 SAMPLES = 64
 # Words sampled at a time, to bound memory.
@@ -155,4 +155,4 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
-    return ordered.select("doc_id", "text", "copy").mapInArrow(_compare, schema)
+    return map_batches(ordered.select("doc_id", "text", "copy"), _compare, schema)
