@@ -49,7 +49,7 @@ def map_batches(df: DataFrame, make, schema) -> DataFrame:
     """``df.mapInArrow``, with the session's batch limits lowered to ``BATCH_LIMITS`` where they are higher."""
     conf = df.sparkSession.conf
     for name, limit in BATCH_LIMITS.items():
-        current = conf.get(name, "")
+        current = conf.get(name)
         if not current.isdigit() or not 0 < int(current) <= limit:
             conf.set(name, str(limit))
     return df.mapInArrow(make, schema)
