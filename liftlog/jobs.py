@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog import schemas
-from liftlog.plans import analytics, export, incremental, marts, quality, refresh, reports, staging
+from liftlog.plans import analytics, export, habits, incremental, marts, quality, refresh, reports, staging
 from liftlog.plans import uploads as uploads_plan
 from liftlog.sources import csv_uploads, tables
 from liftlog.sources.store import TableStore
@@ -276,6 +276,33 @@ def future_dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.future_dated_rows(tables.workout_sets(spark, data_dir))
 
 
+def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs' column rules as tests over both staging relations and the session mart."""
+    return quality.data_tests(staged_sets(spark, data_dir), staged_weights(spark, data_dir), sessions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- habits and strength estimates
+
+
+def rep_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = staged_sets(spark, data_dir)
+    return habits.rep_prs(staged, marts.fct_pr_tracker(marts.fct_workout_session(staged)))
+
+
+def estimated_one_rep_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.estimated_one_rep_max(staged_sets(spark, data_dir))
+
+
+def weekly_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks against a plan of four training days, one for each day type."""
+    return habits.weekly_adherence(staged_sets(spark, data_dir), REPORT_DATE)
+
+
+def body_weight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks of more than a week between weigh-ins, for reminder lists."""
+    return habits.body_weight_gaps(staged_weights(spark, data_dir), REPORT_DATE)
+
+
 # ---------------------------------------------------------------- uploads and loads
 
 
@@ -293,6 +320,11 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialize(spark, data_dir, "quarantine_upload_rejects", uploads_plan.upload_rejects(typed))
 
 
+def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each upload adds to, takes from or edits in the athlete's previous upload of its kind."""
+    return uploads_plan.upload_changes(tables.uploads(spark, data_dir), parse_uploads(spark, data_dir))
+
+
 def _apply(spark: SparkSession, data_dir: str, kind: str, raw: DataFrame, table: str) -> DataFrame:
     store = TableStore.for_data(spark, data_dir)
     new_raw, checks = uploads_plan.apply_uploads(raw, tables.uploads(spark, data_dir), kind)

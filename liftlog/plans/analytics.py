@@ -10,6 +10,7 @@ from liftlog.operators import valuecounts
 from liftlog.operators.components import connected_components
 from liftlog.operators.fuzzy import edit_distance_links
 from liftlog.operators.series import SERIES_KEYS
+from liftlog.sources.store import shared_work_dir
 
 
 def weekly_volume(sessions: DataFrame) -> DataFrame:
@@ -345,7 +346,9 @@ def exercise_name_clusters(staged_sets: DataFrame, max_distance: int = 2) -> Dat
 
     Each name's cluster is the smallest name of its connected component.
     """
-    names = staged_sets.select(F.col("exercise").alias("name")).distinct()
+    shared_work_dir(staged_sets.sparkSession)
+    # Stored once: the names are read again for the links and after the last round.
+    names = staged_sets.select(F.col("exercise").alias("name")).distinct().checkpoint()
     links = edit_distance_links(names, "name", max_distance)
     labels = connected_components(names.select(F.col("name").alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions.dates import utc_date
 from liftlog.functions.text import normalize_text
 from liftlog.operators import valuecounts
-from liftlog.schemas import TEXT_LIMITS, WORKOUT_SETS
+from liftlog.plans.marts import SESSION_KEYS
 from liftlog.plans.staging import kept_set_condition
+from liftlog.schemas import BOARD_DAY_TYPES, SINGLE_SET_EXERCISES, TEXT_LIMITS, WORKOUT_SETS
 
 RAW_WORKOUT_COLUMNS = tuple(f.name for f in WORKOUT_SETS.fields)
 
@@ -157,3 +160,38 @@ def future_dated_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _tested(table: str, counts: DataFrame, tests: list[str]) -> DataFrame:
+    """A row per test from one row of failure counts; ``rows_checked`` and failures of an empty table are 0."""
+    rows = [F.struct(F.lit(t).alias("test_name"), F.coalesce(t, F.lit(0)).cast("long").alias("failures")) for t in tests]
+    checked = F.coalesce("rows_checked", F.lit(0)).cast("long").alias("rows_checked")
+    return counts.select(checked, F.inline(F.array(*rows))).select(
+        F.lit(table).alias("table_name"), "test_name", "rows_checked", "failures", (F.col("failures") == 0).alias("passed")
+    )
+
+
+def _uniqueness(table: str, df: DataFrame, keys: Sequence[str], test: str) -> DataFrame:
+    """Every row of a repeated key fails; NULL equals NULL."""
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = copies.agg(F.sum("n").alias("rows_checked"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias(test))
+    return _tested(table, counts, [test])
+
+
+def data_tests(staged_sets: DataFrame, staged_weights: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The logs' column rules as tests: rows checked and rows that break each rule.
+
+    NULL breaks only the not-null rules.
+    """
+    one_set = F.col("exercise").isin(list(SINGLE_SET_EXERCISES))
+    broken = {
+        "day_type_known": ~F.col("day_type").isin(list(BOARD_DAY_TYPES)),
+        "side_known": ~F.col("side").isin("left", "right"),
+        "set_number_known": ~F.col("set_number").isin(1, 2) | (one_set & (F.col("set_number") != 1)),
+        "weight_not_null": F.col("weight_lbs").isNull(),
+        "reps_not_null": F.col("reps").isNull(),
+    }
+    counts = staged_sets.agg(F.count(F.lit(1)).alias("rows_checked"), *[F.count_if(rule).alias(t) for t, rule in broken.items()])
+    return (
+        _tested("stg_workout_log", counts, list(broken))
+        .unionByName(_uniqueness("stg_weight_log", staged_weights, ("athlete_id", "logged_date"), "date_unique"))
+        .unionByName(_uniqueness("fct_workout_session", sessions, SESSION_KEYS, "session_unique"))
+    )

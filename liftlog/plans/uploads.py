@@ -7,7 +7,7 @@ with the athlete's latest loadable upload, or append every loadable upload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions import casting
@@ -146,3 +146,31 @@ def loadable_records(uploads: DataFrame, kind: str = "workout_log") -> DataFrame
     rows = loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, kind)
     schema = WORKOUT_SETS if kind == "workout_log" else WEIGH_INS
     return rows.select(*[f.name for f in schema.fields])
+
+
+def upload_changes(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between an upload and the athlete's previous one of its kind.
+
+    ``records`` are the parsed records of ``uploads``.  Records are compared as
+    text; an edited record shows as one lost and one added.  Each record is
+    counted once and dealt to its own upload and to the next, so files are parsed once.
+    """
+    in_order = Window.partitionBy("athlete_id", "kind").orderBy("uploaded_at", "upload_id")
+    neighbours = uploads.dropDuplicates(["upload_id"]).select(
+        "upload_id", F.lag("upload_id").over(in_order).alias("previous"), F.lead("upload_id").over(in_order).alias("next")
+    )
+    key = ["athlete_id", "kind", *WORKOUT_LOG_COLUMNS]
+    copies = records.groupBy("upload_id", *key).agg(F.count(F.lit(1)).alias("copies"))
+
+    def side(upload, previous, before, now):
+        return F.struct(upload.alias("upload_id"), previous.alias("previous_upload_id"), before.alias("before"), now.alias("now"))
+
+    own = side(F.col("upload_id"), F.col("previous"), F.lit(0).cast("long"), F.col("copies"))
+    following = side(F.col("next"), F.col("upload_id"), F.col("copies"), F.lit(0).cast("long"))
+    dealt = copies.join(neighbours, "upload_id").select(*key, F.inline(F.array(own, following)))
+    return (
+        dealt.where(F.col("upload_id").isNotNull() & F.col("previous_upload_id").isNotNull())
+        .groupBy("upload_id", "previous_upload_id", *key)
+        .agg(F.sum("before").alias("copies_before"), F.sum("now").alias("copies_now"))
+        .where(F.col("copies_before") != F.col("copies_now"))
+    )
