@@ -23,10 +23,10 @@ from liftlog.llm.storage import set_aside
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A line is boilerplate when more than this share of its host's distinct documents hold it ...
-LINE_SHARE = 0.1
-# ... and more than this many documents.
+# A line is boilerplate when more than this many distinct documents of its host hold it, however large the host is.
 LINE_DOCUMENTS = 10
+# Shorter lines (UTF-8 bytes, gaps counted as one) are never boilerplate: ordinary ones recur by chance.
+MIN_LINE_BYTES = 20
 # A document must keep this share of its words once boilerplate is gone.
 MIN_KEPT_SHARE = 0.5
 
@@ -39,9 +39,10 @@ _MEASURES = pa.schema(
 )
 
 
-def line_hash(line: bytes) -> int:
-    """Hash of a line without regard to letter case or the width of its gaps."""
-    return xxhash.xxh64_intdigest(b" ".join(line.decode().lower().encode().split())) - (1 << 63)
+def line_hash(line: bytes) -> int | None:
+    """Hash of a line without regard to letter case or the width of its gaps; None if it is too short to be boilerplate."""
+    plain = b" ".join(line.decode().lower().encode().split())
+    return xxhash.xxh64_intdigest(plain) - (1 << 63) if len(plain) >= MIN_LINE_BYTES else None
 
 
 def repeated_words(words: Words, size: int = 3) -> np.ndarray:
@@ -74,7 +75,8 @@ def _measure(batches):
                 if n := len(line.split()):
                     repeats += line in seen
                     seen.add(line)
-                    sizes[line_hash(line)] += n
+                    if (digest := line_hash(line)) is not None:
+                        sizes[digest] += n
             symbols = sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS)))))
             chars = len(string or "") - sum(map((string or "").count, " \t\n\v\f\r"))
             rows.append((xxhash.xxh64_intdigest(text) - (1 << 63), chars, symbols, repeats, [{"hash": k, "words": v} for k, v in sizes.items()]))
@@ -96,16 +98,14 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
     return set_aside(measured.select("row.*", *_MEASURES.names, F.monotonically_increasing_id().alias("number")), "line-measures")
 
 
-def common_lines(measured: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS) -> DataFrame:
+def common_lines(measured: DataFrame, documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``place`` of each (host, line) held by too many distinct documents of the host.
 
     Exact copies of a document count once: they say nothing about boilerplate.
     """
     held = measured.select("host", "text_hash", F.explode("lines.hash").alias("hash"))
     held = held.groupBy("host", "hash", "text_hash").agg(F.lit(1).alias("one")).groupBy("host", "hash").agg(F.count("one").alias("held_by"))
-    sizes = measured.groupBy("host", "text_hash").agg(F.lit(1).alias("one")).groupBy(F.col("host").alias("of")).agg(F.count("one").alias("all"))
-    often = held.where(F.col("held_by") > documents).join(sizes, F.col("host").eqNullSafe(F.col("of")))
-    return often.where(F.col("held_by") > share * F.col("all")).select(_place("host", "hash"), "host", "hash", "held_by")
+    return held.where(F.col("held_by") > documents).select(_place("host", "hash"), "host", "hash", "held_by")
 
 
 def _place(host: str, line: str):
