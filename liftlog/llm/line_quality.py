@@ -2,15 +2,13 @@
 
 Menus, cookie notices and footers repeat across the documents of one host.
 Lines are normalised and hashed, the distinct documents holding a line are
-counted per host, lines above the host's limit are taken out, and a document
-that loses most of its words is rejected.  Simple per-document rules (length,
-inner repetition) run first.
+counted per host, lines in too many of them are taken out of every text, and a
+document that loses most of its words is rejected.  Simple rules (length, inner
+repetition) judge each document as it was given.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,18 +29,13 @@ MIN_LINE_BYTES = 20
 MIN_KEPT_SHARE = 0.5
 
 SYMBOLS = b"#*$%&|<>"
-_LINE = pa.struct([("hash", pa.int64()), ("words", pa.int64())])
-_MEASURES = pa.schema(
-    [("text_hash", pa.int64())]
-    + [(c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    + [("lines", pa.list_(_LINE))]
-)
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words"]
 
 
-def line_hash(line: bytes) -> int | None:
-    """Hash of a line without regard to letter case or the width of its gaps; None if it is too short to be boilerplate."""
+def line_hash(line: bytes, host: int = 0) -> int | None:
+    """Hash of a host's line without regard to letter case or the width of its gaps; None if it is too short to be boilerplate."""
     plain = b" ".join(line.decode().lower().encode().split())
-    return xxhash.xxh64_intdigest(plain) - (1 << 63) if len(plain) >= MIN_LINE_BYTES else None
+    return xxhash.xxh64_intdigest(plain, host % (1 << 64)) - (1 << 63) if len(plain) >= MIN_LINE_BYTES else None
 
 
 def repeated_words(words: Words, size: int = 3) -> np.ndarray:
@@ -61,72 +54,71 @@ def repeated_words(words: Words, size: int = 3) -> np.ndarray:
     return np.bincount(words.text[covered], minlength=texts)
 
 
-def _measure(batches):
+def _hash_lines(batches):
     for batch in text_slices(batches):
-        texts = encoded(batch.column("text"))
-        words = Words(texts)
-        strings = batch.column("text").to_pylist()
-        rows = []
-        for text, string in zip(texts, strings, strict=True):
-            lines = text.split(b"\n")
-            sizes = Counter()
-            seen, repeats = set(), 0
-            for line in lines:
-                if n := len(line.split()):
-                    repeats += line in seen
-                    seen.add(line)
-                    if (digest := line_hash(line)) is not None:
-                        sizes[digest] += n
-            symbols = sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS)))))
-            chars = len(string or "") - sum(map((string or "").count, " \t\n\v\f\r"))
-            rows.append((xxhash.xxh64_intdigest(text) - (1 << 63), chars, symbols, repeats, [{"hash": k, "words": v} for k, v in sizes.items()]))
-        digests, chars, symbols, repeats, lines = zip(*rows, strict=True)
-        columns = [digests, np.diff(words.first), chars, symbols, repeats, repeated_words(words), lines]
-        made = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _MEASURES, strict=True)], schema=_MEASURES)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), *made.columns], ["row", *_MEASURES.names])
-
-
-def measure(docs: DataFrame, host: str) -> DataFrame:
-    """Stored measures of every document: ``row`` (its columns but the text), a line list and the counts."""
-    rest = [c for c in docs.columns if c != "text"]
-    packed = docs.select(F.struct(F.col(f"`{host}`").alias("host"), F.struct(*rest).alias("row")).alias("row"), F.col("text").cast("string"))
-    schema = (
-        f"row {packed.schema['row'].dataType.simpleString()}, text_hash long, n_words long, word_chars long, n_symbols long, "
-        "n_dup_lines long, n_repeat_words long, lines array<struct<hash:bigint,words:bigint>>"
-    )
-    measured = map_batches(packed, _measure, schema)
-    return set_aside(measured.select("row.*", *_MEASURES.names, F.monotonically_increasing_id().alias("number")), "line-measures")
+        texts = zip(encoded(batch.column("text")), batch.column("host").to_pylist(), strict=True)
+        lines = [list({line_hash(line, host) for line in text.split(b"\n")} - {None}) for text, host in texts]
+        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(lines, pa.list_(pa.int64()))], ["document", "lines"])
 
 
-def common_lines(measured: DataFrame, documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """``place`` of each (host, line) held by too many distinct documents of the host.
+def common_lines(lines: DataFrame, documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """``line`` (a host's line, as its hash) and ``held_by`` of the lines that more than ``documents`` distinct documents hold.
 
-    Exact copies of a document count once: they say nothing about boilerplate.
+    ``lines`` has one row per line and distinct document.
     """
-    held = measured.select("host", "text_hash", F.explode("lines.hash").alias("hash"))
-    held = held.groupBy("host", "hash", "text_hash").agg(F.lit(1).alias("one")).groupBy("host", "hash").agg(F.count("one").alias("held_by"))
-    return held.where(F.col("held_by") > documents).select(_place("host", "hash"), "host", "hash", "held_by")
+    return lines.groupBy("line").agg(F.count("document").alias("held_by")).where(F.col("held_by") > documents)
 
 
-def _place(host: str, line: str):
-    return F.xxhash64(F.col(host).isNull(), F.coalesce(F.col(host).cast("string"), F.lit("")), F.col(line)).alias("place")
+def _clean(batches):
+    for batch in text_slices(batches):
+        texts = encoded(batch.column("text"))
+        words = Words(texts)
+        left, rows = [], []
+        for text, string, host, common in zip(texts, *(batch.column(c).to_pylist() for c in ("text", "host", "common")), strict=True):
+            common = set(common or ())
+            seen, repeats, lost, stay = set(), 0, 0, []
+            for line in text.split(b"\n"):
+                n = len(line.split())
+                if n:
+                    repeats += line in seen
+                    seen.add(line)
+                if common and line_hash(line, host) in common:
+                    lost += n
+                else:
+                    stay.append(line)
+            symbols = sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS)))))
+            chars = len(string or "") - sum(map((string or "").count, " \t\n\v\f\r"))
+            rows.append((chars, symbols, repeats, lost))
+            left.append(None if string is None else b"\n".join(stay))
+        chars, symbols, repeats, lost = zip(*rows, strict=True)
+        counts = [np.diff(words.first), chars, symbols, repeats, repeated_words(words), lost]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), pa.array(left, pa.binary()).cast(pa.string()), *(pa.array(c, pa.int64()) for c in counts)], ["row", "text", *_COUNTS]
+        )
 
 
 def line_frequency_filter(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Judge every document by its own rules and by the lines it shares with its host.
-
-    Returns the columns of ``docs`` but ``text``, then n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, n_common_words (words in lines
-    above the limit), base_failed and kept.  A NULL or empty text has no words
-    and fails; a NULL host is a host of its own; repeated rows are judged alike.
+    """Take the lines that a host repeats out of every document, and judge what is left.
+
+    Returns the columns of ``docs``, with ``text`` less its boilerplate lines,
+    then n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (all of the
+    text as given), n_common_words (words taken out), base_failed and kept.  Exact
+    copies of a document count once: they say nothing about boilerplate.  A NULL
+    or empty text has no words and fails; a NULL host is a host of its own;
+    repeated rows are judged alike.
     """
-    measured = measure(docs, host)
-    lines = measured.select("number", "host", F.explode("lines").alias("line")).select(
-        "number", F.col("line.words").alias("words"), F.xxhash64(F.col("host").isNull(), F.coalesce(F.col("host").cast("string"), F.lit("")), F.col("line.hash")).alias("place")
-    )
-    lost = lines.join(common_lines(measured).select("place"), "place", "left_semi").groupBy("number").agg(F.sum("words").alias("lost"))
-    judged = measured.join(lost, "number", "left").withColumn("n_common_words", F.coalesce("lost", F.lit(0)))
+    name = F.coalesce(F.col(f"`{host}`").cast("string"), F.lit(""))
+    owner = F.xxhash64(F.col(f"`{host}`").isNull(), name)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    packed = docs.select(row.alias("row"), F.col("text").cast("string").alias("text"), owner.alias("host")).withColumn("document", F.xxhash64("host", "text"))
+    hashed = map_batches(packed.select("host", "document", "text"), _hash_lines, "document long, lines array<long>")
+    distinct = set_aside(hashed.dropDuplicates(["document"]), "line-hashes")
+    lines = distinct.select("document", F.explode("lines").alias("line"))
+    common = lines.join(common_lines(lines), "line", "left_semi").groupBy("document").agg(F.collect_list("line").alias("common"))
+    # Merged at any size: an executor never has to hold the lists of all documents.
+    found = packed.join(common.hint("merge"), "document", "left").select("row", "host", "text", "common")
+    cleaned = map_batches(found, _clean, f"row {packed.schema['row'].dataType.simpleString()}, text string, " + ", ".join(f"{c} long" for c in _COUNTS))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = F.col("n_words") - F.col("n_common_words") < MIN_KEPT_SHARE * F.col("n_words")
-    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words"]
-    return judged.select("row.*", *measures, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
+    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    return cleaned.select(*columns, *_COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))

@@ -54,9 +54,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all documents by length, inner repetition and the lines they share with others of their source."""
+    """Take the lines that many documents of a source share out of all documents, and judge them by length, inner repetition and what is left."""
     judged = line_quality.line_frequency_filter(documents(spark, data_dir), host="source")
-    return judged.drop("lang", "source", "n_chars")
+    return judged.withColumn("left_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).drop("text", "lang", "source", "n_chars")
 
 
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:

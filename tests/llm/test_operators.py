@@ -91,14 +91,15 @@ def test_line_filter_measures_and_rejects_boilerplate(spark, docs, rows, nothing
     assert line_quality.line_frequency_filter(nothing).count() == 0
 
 
-def test_repeated_lines_are_found_in_large_hosts(spark):
-    """A made-up notice in 12 of 200 pages of a host counts; short lines and lines of few pages do not."""
+def test_repeated_lines_are_taken_out_of_large_hosts(spark):
+    """A made-up notice in 12 of 200 pages of a host goes; short lines and lines of few pages stay."""
     own = [" ".join(f"d{i}w{j}" for j in range(60)) for i in range(200)]
     notice, rare = "We use cookies  to improve this page", "a line that only ten pages of the host hold"
     texts = [f"{notice if i % 2 else notice.upper()}\nRead more\n{t}" if i < 12 else f"{rare}\n{t}" if i < 22 else t for i, t in enumerate(own)]
     pages = [(i, t, "en", "host", "") for i, t in enumerate(texts)] + [(200, f"{notice}\n{own[0]}", "en", "other", ""), (201, None, "en", "host", "")]
     found = {r["doc_id"]: r for r in line_quality.line_frequency_filter(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert {i: r["n_common_words"] for i, r in found.items()} == {i: 7 * (i < 12) for i in range(202)}
+    assert {i: r["text"] for i, r in found.items()} == {i: f"Read more\n{own[i]}" if i < 12 else t for i, t, *_ in pages}
 
 
 def test_fingerprints_estimate_generalised_jaccard(docs, rows, nothing):
