@@ -5,7 +5,10 @@ hash among its shorter word sequences, so equal windows meet in the same shard
 wherever they come from.  A shard holds the stretches of text sent to it in a
 compressed FM-index; the same stretches are streamed backwards through it to find
 the earliest document of every window.  Only sequences that occur in more than one
-document are routed at all, which a filter of fixed size decides.
+document are routed at all, which a filter of fixed size decides.  Where a sequence
+has more surroundings than one index takes, as a quote or footer in very many
+documents, its windows are compared one by one by a hash of the whole window, which
+spreads them over the cluster.
 """
 
 from __future__ import annotations
@@ -19,13 +22,14 @@ from pyspark.sql import functions as F
 
 from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
 from liftlog.llm.fm_index import WindowIndex
+from liftlog.llm.storage import set_aside
 
 WINDOW_WORDS = 50
 # Length of the sequences that route a window; shared lines shorter than this send nothing.
 ANCHOR_WORDS = 20
 # The filter of repeated anchors has 2**FILTER_BITS bits (16 MB) at any size of input.
 FILTER_BITS = 27
-# Words that one index takes.
+# Words that one index takes.  Windows whose anchor brings more than this are compared without an index.
 INDEX_WORDS = 1 << 20
 _LAST = (1 << 63) - 1
 
@@ -51,30 +55,68 @@ def _bit(anchors: np.ndarray) -> np.ndarray:
     return (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
-    """A bit per hash value: whether anchors with it occur in more than one document."""
+def _has(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    bit = _bit(anchors)
+    return (bits[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def _anchor_filters(keyed: DataFrame, window: int, index_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters with a bit per hash value: anchors in more than one document that fit an index, and those that do not."""
 
     def run(batches):
         for batch in text_slices(batches):
             words = Words(encoded(batch.column("text")))
-            anchor, first, _ = _routes(words, words.hashes(), window)
+            anchor, first, last = _routes(words, words.hashes(), window)
             document = batch.column("document").to_numpy()[words.text[first]]
-            yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor.view(np.int64)), "document": pa.array(document)})
+            yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor.view(np.int64)), "document": pa.array(document), "size": pa.array(last - first + window)})
 
-    anchors = map_batches(keyed.select("text", "document"), run, "anchor long, document long")
-    spread = anchors.groupBy("anchor").agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a <> b")
+    anchors = map_batches(keyed.select("text", "document"), run, "anchor long, document long, size long")
+    spread = anchors.groupBy("anchor").agg(F.min("document").alias("a"), F.max("document").alias("b"), F.sum("size").alias("size")).where("a <> b")
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    rows = spread.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+    mask = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
+    crowded = F.when(F.col("size") > index_words, mask).otherwise(F.lit(0))
+    rows = spread.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits"), F.bit_or(crowded).alias("crowded"))
     # At most 2**(FILTER_BITS - 6) numbers reach Spark's driver, whatever the input.
     found = rows.toPandas()
-    words = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    words[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return words
+    repeated, crowded = np.zeros((2, 1 << (FILTER_BITS - 6)), dtype=np.int64)
+    word = found["word"].to_numpy(dtype=np.int64)
+    repeated[word], crowded[word] = found["bits"].to_numpy(dtype=np.int64), found["crowded"].to_numpy(dtype=np.int64)
+    return repeated & ~crowded, crowded
 
 
-def _repeats(keyed: DataFrame, window: int) -> DataFrame:
-    """``document``, ``doc_id`` and the words (first, end) covered by windows that an earlier document has."""
-    repeated = keyed.sparkSession.sparkContext.broadcast(_repeated_anchors(keyed, window))
+def _crowded_repeats(keyed: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """Like ``_repeats``, for windows with an anchor in ``crowded``: each meets its equals by its own hash."""
+    filter_bits = keyed.sparkSession.sparkContext.broadcast(crowded)
+
+    def run(batches):
+        for batch in text_slices(batches):
+            words = Words(encoded(batch.column("text")))
+            hashes = words.hashes()
+            anchor, first, last = _routes(words, hashes, window)
+            wanted = _has(filter_bits.value, anchor)
+            if not wanted.any():
+                continue
+            anchor, first, count = anchor[wanted], first[wanted], (last - first + 1)[wanted]
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+            text = words.text[at]
+            columns = {
+                "anchor": np.repeat(anchor, count).view(np.int64),
+                "whole": window_hashes(hashes, window)[at].view(np.int64),
+                "document": batch.column("document").to_numpy()[text],
+                "doc_id": batch.column("doc_id").to_numpy()[text],
+                "first": at - words.first[text],
+            }
+            yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+
+    windows = set_aside(map_batches(keyed, run, "anchor long, whole long, document long, doc_id long, first long"), "crowded-windows")
+    least = windows.groupBy("anchor", "whole").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    later = windows.join(least, ["anchor", "whole"]).where("least < doc_id")
+    return later.select("document", "doc_id", "first", (F.col("first") + window).alias("end"))
+
+
+def _stretches(keyed: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
+    """The stretches of text (``words``, as hashes) around each ``anchor`` of the filter ``anchors``, with their ``owners``."""
+    repeated = keyed.sparkSession.sparkContext.broadcast(anchors)
 
     def stretches(batches):
         bits = repeated.value
@@ -82,8 +124,7 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
             words = Words(encoded(batch.column("text")))
             hashes = words.hashes()
             anchor, first, last = _routes(words, hashes, window)
-            bit = _bit(anchor)
-            wanted = (bits[bit >> 6] >> (bit & 63)) & 1 == 1
+            wanted = _has(bits, anchor)
             documents, ids = batch.column("document").to_numpy(), batch.column("doc_id").to_numpy()
             # Copies of a stretch within a batch travel once, with all their owners.
             owners: dict[tuple[int, bytes], list[dict]] = defaultdict(list)
@@ -99,8 +140,13 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
                 )
 
     owner_type = pa.list_(pa.struct([("document", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64())]))
-    sent = keyed.mapInArrow(stretches, "anchor long, words binary, owners array<struct<document:bigint,doc_id:bigint,first:bigint>>")
-    shards = sent.repartition("anchor").sortWithinPartitions("anchor")
+    return keyed.mapInArrow(stretches, "anchor long, words binary, owners array<struct<document:bigint,doc_id:bigint,first:bigint>>")
+
+
+def _repeats(keyed: DataFrame, window: int, index_words: int) -> DataFrame:
+    """``document``, ``doc_id`` and the words (first, end) covered by windows that an earlier document has."""
+    fitting, crowded = _anchor_filters(keyed, window, index_words)
+    shards = _stretches(keyed, window, fitting).repartition("anchor").sortWithinPartitions("anchor")
 
     def search(batches):
         held, size = [], 0
@@ -110,7 +156,7 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
             for a, b in zip(cuts, np.append(cuts[1:], batch.num_rows), strict=True):
                 part = batch.slice(a, b - a)
                 # An index is closed only between anchors, whose stretches must stay together.
-                if size > INDEX_WORDS and held[-1].column("anchor")[0].as_py() != anchors[a]:
+                if size > index_words and held[-1].column("anchor")[0].as_py() != anchors[a]:
                     yield _search(held, window)
                     held, size = [], 0
                 held.append(part)
@@ -118,7 +164,8 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
         if held:
             yield _search(held, window)
 
-    return shards.mapInArrow(search, "document long, doc_id long, first long, end long")
+    found = shards.mapInArrow(search, "document long, doc_id long, first long, end long")
+    return found.unionByName(_crowded_repeats(keyed, window, crowded)) if crowded.any() else found
 
 
 def _search(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
@@ -173,21 +220,22 @@ def _remove(batches):
         yield pa.RecordBatch.from_arrays([batch.column("row"), left, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], ["row", "text", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, index_words: int = INDEX_WORDS) -> DataFrame:
     """``docs`` without the words of windows that a document with a smaller ``doc_id`` also has.
 
     ``text`` becomes what is left, joined by single spaces, where anything was
     removed, and stays as it is elsewhere; n_words (before) and n_removed are
     added.  Windows are judged on the texts as given.  A NULL ``doc_id`` counts as
     larger than any other; rows with equal ids take nothing from each other.  A
-    NULL text has no words and stays NULL.
+    NULL text has no words and stays NULL.  ``index_words`` bounds what one anchor
+    brings to an index and does not change the result.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     packed = docs.select(F.struct(*[c for c in names if c != "text"]).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"))
     keyed = packed.withColumn("document", F.xxhash64("doc_id", "text"))
-    cuts = _repeats(keyed.select("text", "document", "doc_id"), window).groupBy("document", "doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
+    cuts = _repeats(keyed.select("text", "document", "doc_id"), window, index_words).groupBy("document", "doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     joined = keyed.join(cuts, ["document", "doc_id"], "left").select("row", "text", "cuts")
     cleaned = map_batches(joined, _remove, f"row {packed.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long")
     return cleaned.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in names], "n_words", "n_removed")

@@ -154,6 +154,20 @@ def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_a_quote_in_most_documents_fills_no_index(spark):
+    """Made-up documents around one quote: no anchor brings more than an index takes, and repeated windows still go."""
+    quote = " ".join(f"q{i}" for i in range(30))
+    side = lambda i, s: " ".join(f"{s}{i}w{j}" for j in range(40))
+    texts = [f"{side(i % 90, 'a')} {quote} {side(i, 'b')}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    keyed = docs.withColumn("document", F.xxhash64("doc_id", "text"))
+    fitting, crowded = substring_dedup._anchor_filters(keyed, 50, 2_000)
+    sent = substring_dedup._stretches(keyed, 50, fitting).groupBy("anchor").agg(F.sum(F.length("words") / 8).alias("words"))
+    assert crowded.any() and all(r["words"] <= 2_000 for r in sent.collect())
+    cleaned = substring_dedup.remove_repeated_passages(docs, index_words=2_000).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == {i: side(i, "b") if i >= 90 else t for i, t in enumerate(texts)}
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, rows, nothing):
     prints = [simhash_dedup.simhash((t or "").encode()) % (1 << 64) for _, t, *_ in rows]
     group = list(range(len(rows)))
