@@ -31,6 +31,8 @@ STARTS, SPAN, DECAY = 4, 6, 0.7
 ROUNDS = 3
 # So many of a document's most toxic words decide.
 TOP_WORDS = 3
+# Letters are a sign of toxic documents if chance would spread them so with less than this probability.
+CHANCE = 0.001
 _PAIRS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _GAP = np.array([DECAY ** (b - 2) for _, b in _PAIRS], dtype=np.float32)
 _WIDTH = 1 << 15
@@ -154,6 +156,14 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return np.where(inside, (code * np.uint32(2654435761)) >> np.uint32(12), 0)
 
 
+def _chance(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """At most so likely are letters to fall on so many toxic and so few clean documents if they have nothing to do with the label (Chernoff's bound)."""
+    held = np.maximum(toxic + clean, 1e-9)
+    part = all_toxic / (all_toxic + all_clean)
+    surprise = toxic * np.log(np.maximum(toxic, 1e-9) / (held * part)) + clean * np.log(np.maximum(clean, 1e-9) / (held * (1 - part)))
+    return np.exp(-surprise)
+
+
 def _witnesses(toxic: list[np.ndarray], clean: list[np.ndarray]) -> list[np.ndarray]:
     """From each toxic document, the stretches that most set toxic documents apart, from different words."""
     share = np.zeros((2, 1 << 20), dtype=np.float32)
@@ -161,7 +171,7 @@ def _witnesses(toxic: list[np.ndarray], clean: list[np.ndarray]) -> list[np.ndar
         for codes in docs:
             share[kind][np.unique(_grams(codes))] += 1 / len(docs)
     # Letters that a few toxic documents share by chance, as copies do, are no sign of anything.
-    usual = (share[1] * len(toxic) < 2.5) | (share[1] < 0.02) | (share[0] > 0.25 * share[1])
+    usual = (share[1] * len(toxic) < 2.5) | (share[0] > 0.25 * share[1]) | (_chance(share[1] * len(toxic), share[0] * len(clean), len(toxic), len(clean)) > CHANCE)
     apart = np.where(usual, 0, (share[1] - share[0]) / np.sqrt(share[1] + share[0] + 1e-9))
     apart[0] = 0
     found = []

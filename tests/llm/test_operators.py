@@ -261,6 +261,15 @@ def test_toxicity_tolerates_inserted_characters_and_new_endings(spark, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_insults_of_a_small_group_are_learned():
+    """A made-up insult in 15 of 1,000 toxic documents is an example of toxic words; one in three documents may be chance."""
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choice(["an", "er", "in", "the", "re", "on"]) for _ in range(2)) for _ in range(30))
+    toxic = [toxicity.letters(prose() + (" zwackelbumf" if i < 15 else " flixpudding" if i < 18 else "")) for i in range(1_000)]
+    clean = [toxicity.letters(prose()) for _ in range(1_000)]
+    assert len(toxicity._witnesses(toxic, clean)) == 15
+
+
 def test_quality_model_on_held_out_documents(spark, nothing):
     model = quality_classifier.fit_quality(_labelled(spark, False).where("doc_id < 400"))
     scored = quality_classifier.score_quality(_labelled(spark, False).where("doc_id >= 400"), model).collect()
