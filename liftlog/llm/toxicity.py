@@ -7,6 +7,10 @@ another ending.  Nyström landmarks turn the kernel into plain features.  Labels
 are given per document: in a toxic one, the words that most set toxic documents
 apart carry the label, in a clean one every word is clean.  A document is judged
 by its few most toxic words.
+
+Two limits: letters other than a-z and their accented forms share four codes, so
+insults in Cyrillic, Greek, Arabic or Chinese script cannot be told from ordinary
+words; and words of up to three letters are never learned as insults.
 """
 
 from __future__ import annotations
