@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from liftlog.llm import (
     byte_bpe,
+    collocations,
+    katz_backoff,
     license_scan,
     line_quality,
     quality_classifier,
@@ -28,6 +30,7 @@ from liftlog.llm import (
     toxicity,
     training,
     weighted_minhash,
+    whitening,
 )
 from liftlog.sources.tables import table_path
 
@@ -160,3 +163,38 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_words", "n_removed")), pa.array(kept)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     return cleaned.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language, over all documents, whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir).select("text", "lang"))
+
+
+LANGUAGE_MODEL_FOLD = (7, 2)
+LANGUAGE_MODEL_ORDER = 3
+
+
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of all documents under a backoff model of word sequences, learned from six of seven."""
+    held_out = _held_out(LANGUAGE_MODEL_FOLD)
+    scored = katz_backoff.score_texts(documents(spark, data_dir).select("doc_id", "text"), ~held_out, LANGUAGE_MODEL_ORDER)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading principal components, one row for each component."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    rows = whitening.whiten(vectors, model).select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
