@@ -103,13 +103,16 @@ def _rows(table) -> list[dict]:
 
 
 def _ask(order: int, bits: int):
+    """Each block's n-grams for their owners: twice the count in learned texts, plus one where another text has the n-gram too."""
+
     def run(batches):
         for batch in batches:
             for row in _rows(batch):
                 block = _Block(row)
                 learn = block.learn[block.text]
                 for length, at, _, distinct, which in block.levels(order):
-                    counts = np.bincount(which, weights=learn[at], minlength=len(distinct)).astype(np.uint32)
+                    counts = np.bincount(which, weights=learn[at], minlength=len(distinct)).astype(np.uint32) * np.uint32(2)
+                    counts[which[~learn[at]]] |= np.uint32(1)
                     shares = list(owners(distinct, bits))
                     yield pa.RecordBatch.from_pydict(
                         {
@@ -127,15 +130,17 @@ def _ask(order: int, bits: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts of one owner's n-grams for every block that asked.
 
-    An answer is twice the count, plus one in the first block that has the n-gram.
+    An answer is four times the count, plus two where a text outside the learned ones
+    has the n-gram, plus one in the first block that has it.
     One more row tells how many n-grams were seen once, twice, ..., how many in all, and their occurrences.
     """
     keys = [unpack_sorted(k) for k in table.column("keys")]
     counts = merged([unpack(c, np.uint32) for c in table.column("counts")], np.uint32)
     ends = np.cumsum([len(k) for k in keys])
     _, first, which = np.unique(merged(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(which, weights=counts).astype(np.uint64)
-    answers = totals[which] * np.uint64(2)
+    totals = np.bincount(which, weights=counts >> np.uint32(1)).astype(np.uint64)
+    scored = np.bincount(which, weights=counts & np.uint32(1)) > 0
+    answers = (totals * np.uint64(4) + scored * np.uint64(2))[which]
     answers[first] += np.uint64(1)
     seen = np.bincount(np.minimum(totals, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
     numbers = [*seen.tolist(), int((totals > 0).sum()), int(totals.sum())]
@@ -176,7 +181,7 @@ def _score(numbers: list[list[int]], schema: pa.Schema):
         out = []
         for length, at, keys, distinct, which in block.levels(len(numbers)):
             answer = merged(found.get(length, []))
-            totals = (answer >> np.uint64(1)).astype(np.int64)
+            totals = (answer >> np.uint64(2)).astype(np.int64)
             counts = np.zeros(size, dtype=np.int64)
             counts[at] = totals[which]
             kept = discounts[length - 1].kept(counts)
@@ -190,15 +195,21 @@ def _score(numbers: list[list[int]], schema: pa.Schema):
                 context = np.zeros(size, dtype=np.int64)
                 context[at] = shorter_counts[at - 1]
                 # The first block that has an n-gram reports to its context what the n-gram takes, and what it would have without the context's first word.
+                # Only contexts that another text has can lack a follower there.
                 place = np.zeros(len(distinct), dtype=np.int64)
                 place[which] = at
                 told = place[(answer & np.uint64(1)).astype(bool) & (totals > 0)]
-                out.append({"length": np.full(len(told), length), "context": shorter_keys[told - 1].view(np.int64), "total": counts[told], "lost": counts[told] - kept[told], "lower": share[told]})
+                told = told[shorter_scored[told - 1]]
+                contexts, whose = np.unique(shorter_keys[told - 1], return_inverse=True)
+                sums = {name: np.bincount(whose, weights=x[told], minlength=len(contexts)) for name, x in (("total", counts), ("lost", counts - kept), ("lower", share))}
+                out.append({"length": np.full(len(contexts), length), "context": contexts.view(np.int64), **sums})
                 gaps = np.flatnonzero((context > 0) & ~known)
                 out.append({"block": np.full(len(gaps), block.number), "place": block.text[gaps], "length": np.full(len(gaps), length), "context": shorter_keys[gaps - 1].view(np.int64)})
                 share = np.where(known, kept / np.maximum(context, 1), 0.0)
                 score[known] = np.log10(share[known])
-            shorter_counts, shorter_keys = counts, keys
+            scored = np.zeros(size, dtype=bool)
+            scored[at] = (answer[which] & np.uint64(2)).astype(bool)
+            shorter_counts, shorter_keys, shorter_scored = counts, keys, scored
         out.append(
             {
                 "block": np.full(texts, block.number),
@@ -245,7 +256,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
     schema = pa.schema(
         [("block", pa.int64()), ("place", pa.int64()), ("doc_id", key_type), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
         + [("base_score", pa.float64()), ("score", pa.float64()), ("length", pa.int64()), ("context", pa.int64())]
-        + [("total", pa.int64()), ("lost", pa.float64()), ("lower", pa.float64())]
+        + [("total", pa.float64()), ("lost", pa.float64()), ("lower", pa.float64())]
     )
     replies = answers.where(F.col("block").isNotNull()).select("block", "length", "owner", "answers")
     parts = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_score(numbers, schema), from_arrow_schema(schema))

@@ -73,10 +73,13 @@ def number_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def longer_keys(shorter: np.ndarray, hashes: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Keys of the n-grams that end at each place, from those of one word less; 0 where ``follows`` says that there is none."""
+    """Keys of the n-grams that end at each place, from those of one word less; 0 where ``follows`` says that there is none.
+
+    They have 56 bits, which keeps them smaller on their way and still apart.
+    """
     out = np.zeros(len(hashes), dtype=np.uint64)
     at = np.flatnonzero(follows)
-    out[at] = mix(shorter[at - 1] * np.uint64(3) + hashes[at]) | np.uint64(1)
+    out[at] = mix(shorter[at - 1] * np.uint64(3) + hashes[at]) & ~np.uint64(255)
     return out
 
 
