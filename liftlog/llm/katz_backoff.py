@@ -260,7 +260,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
     )
     replies = answers.where(F.col("block").isNotNull()).select("block", "length", "owner", "answers")
     parts = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_score(numbers, schema), from_arrow_schema(schema))
-    parts = set_aside(parts, "scores")
+    parts = set_aside(parts, "scores", compression="zstd")
     weights = parts.where(F.col("total").isNotNull()).groupBy("length", "context").agg(F.log10(F.sum("lost") / F.sum("total") / (1 - F.sum("lower"))).alias("weight"))
     gaps = parts.where(F.col("context").isNotNull() & F.col("total").isNull()).select("block", "place", "length", "context")
     gaps = gaps.join(weights, ["length", "context"]).groupBy("block", "place").agg(F.sum("weight").alias("backoff"))
