@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog import schemas
-from liftlog.plans import analytics, export, habits, incremental, marts, quality, refresh, reports, staging
+from liftlog.plans import analytics, dashboard, export, habits, incremental, marts, quality, refresh, reports, staging
 from liftlog.plans import uploads as uploads_plan
 from liftlog.sources import csv_uploads, tables
 from liftlog.sources.store import TableStore
@@ -421,3 +421,18 @@ def export_reports_json(
     if ordered:
         reports_by_name = {name: export.in_serving_order(name, df) for name, df in reports_by_name.items()}
     return export.export_reports(spark, store.root, reports_by_name)
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both session marts in reading order, and write the dashboard's responses in serving order."""
+    store = TableStore.for_data(spark, data_dir, area="dashboard")
+    store.write("fct_workout_session", dashboard.ordered_mart("fct_workout_session", sessions(spark, data_dir)))
+    trained = store.read("fct_workout_session")
+    store.write("fct_pr_tracker", dashboard.ordered_mart("fct_pr_tracker", marts.fct_pr_tracker(trained)))
+    served = {
+        "weight_trend": weight_trend(spark, data_dir),
+        "session_report": reports.session_report(trained),
+        "progress_report": reports.progress_report(trained, REPORT_DATE),
+        "set_log": reports.set_log(staged_sets(spark, data_dir)),
+    }
+    return dashboard.publish(spark, store, served)

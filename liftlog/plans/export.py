@@ -6,26 +6,29 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.sources.json_export import write_json_records
 
 
-# Order in which the dashboard expects each report, per athlete; NULLs come last.
+# Order in which the dashboard expects an athlete's rows of each report; a leading minus stands for descending.
 SERVING_ORDER = {
-    "weight_trend": ("date", "position"),
-    "session_report": ("date", "exercise", "side"),
-    "progress_report": ("day_type", "-days_since_progress", "exercise_label"),
-    "set_log": ("-date", "exercise", "side", "set_number"),
+    "weight_trend": ("position",),
+    "session_report": ("date", "exercise", "side", "day_type"),
+    "progress_report": ("day_type", "-days_since_progress", "exercise", "side"),
+    "set_log": ("-date", "exercise", "side", "set_number", "day_type"),
 }
 
 
+def order_columns(name: str) -> list[Column]:
+    """Sort columns of a report in serving order; NULLs come last."""
+    return [F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in SERVING_ORDER.get(name, ())]
+
+
 def in_serving_order(name: str, report: DataFrame) -> DataFrame:
-    """Rows of a report in serving order; a leading minus stands for descending."""
-    keys = SERVING_ORDER.get(name, ())
-    columns = [F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in keys]
-    return report.orderBy("athlete_id", *columns)
+    """Rows of a report by athlete, each athlete's in serving order."""
+    return report.orderBy("athlete_id", *order_columns(name))
 
 
 def export_reports(spark: SparkSession, root: str, reports: dict) -> DataFrame:
