@@ -13,14 +13,16 @@ reproducible; call the plan functions directly for other dates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog import schemas
+from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import analytics, dashboard, export, habits, incremental, marts, quality, refresh, reports, staging
 from liftlog.plans import uploads as uploads_plan
-from liftlog.sources import csv_uploads, tables
+from liftlog.sources import buckets, csv_uploads, tables
 from liftlog.sources.store import TableStore
 
 # Reporting date of the shipped jobs: the day after the logs' last date.
@@ -369,28 +371,22 @@ def incremental_session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session mart of rows entered before the cut-off, then merge the later rows into it."""
     store = TableStore.for_data(spark, data_dir, area="merge")
     raw = tables.workout_sets(spark, data_dir)
-    before, after = _split_by_entry(raw, MERGE_CUTOFF)
-    store.write("fct_workout_session", marts.fct_workout_session(staging.stg_workout_log(before)))
-    merged = incremental.merge_sessions(
-        store.read("fct_workout_session"), staging.stg_workout_log(raw), staging.stg_workout_log(after)
-    )
-    store.write("fct_workout_session", merged)
-    return store.read("fct_workout_session")
+    before, after = map(staging.stg_workout_log, _split_by_entry(raw, MERGE_CUTOFF))
+    path = f"{store.root}/sessions-{uuid.uuid4().hex}"
+    buckets.write_buckets(marts.fct_workout_session(before), path, SERIES_KEYS)
+    incremental.merge_sessions(store, path, staging.stg_workout_log(raw), after)
+    return buckets.read_buckets(spark, path)
 
 
 def incremental_pr_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the PR tracker of rows entered before the cut-off, then rebuild only the series later rows touch."""
     store = TableStore.for_data(spark, data_dir, area="merge")
     raw = tables.workout_sets(spark, data_dir)
-    before, after = _split_by_entry(raw, MERGE_CUTOFF)
-    store.write("fct_pr_tracker", marts.fct_pr_tracker(marts.fct_workout_session(staging.stg_workout_log(before))))
-    merged = incremental.merge_pr_tracker(
-        store.read("fct_pr_tracker"),
-        marts.fct_workout_session(staging.stg_workout_log(raw)),
-        staging.stg_workout_log(after),
-    )
-    store.write("fct_pr_tracker", merged)
-    return store.read("fct_pr_tracker")
+    before, after = map(staging.stg_workout_log, _split_by_entry(raw, MERGE_CUTOFF))
+    path = f"{store.root}/records-{uuid.uuid4().hex}"
+    buckets.write_buckets(marts.fct_pr_tracker(marts.fct_workout_session(before)), path, SERIES_KEYS)
+    incremental.merge_pr_tracker(store, path, sessions(spark, data_dir), after)
+    return buckets.read_buckets(spark, path)
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:

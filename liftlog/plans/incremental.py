@@ -1,37 +1,46 @@
 """Incremental maintenance of the session mart and the PR tracker.
 
-Newly entered rows touch a few sessions (or series); only those are
-recomputed, from all of their rows, and swapped into the stored table.  The
-result equals a full rebuild, and repeating a merge changes nothing.
+Newly entered rows touch a few sessions (or series); only those are recomputed, from
+all of their rows, and only the hash buckets in which they differ are written.  The
+result equals a full rebuild, and repeating a merge changes nothing.  Both tables are
+bucketed by exercise series (``liftlog.sources.buckets``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftlog.operators.groups import distinct_keys, keep_groups, replace_groups
+from liftlog.operators.groups import distinct_keys, keep_groups
 from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import marts
 from liftlog.plans.marts import SESSION_KEYS
+from liftlog.sources.buckets import merge_groups
+from liftlog.sources.store import TableStore
 
 
-def merge_sessions(stored: DataFrame, all_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
-    """The session table after merging newly staged sets.
+def _stored(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    store.write(name, df)
+    return store.read(name)
 
-    Every session that receives a row is recomputed from all its staged rows
-    (late rows dated long ago included); other sessions keep their stored row.
+
+def merge_sessions(store: TableStore, path: str, all_staged: DataFrame, new_staged: DataFrame) -> list[int]:
+    """Merge newly staged sets into the session table at ``path``; returns the buckets written.
+
+    Every session that receives a row is recomputed from all its staged rows (late
+    rows dated long ago included); other sessions keep their stored row.  ``store``
+    takes the recomputed sessions until they are merged.
     """
-    touched = distinct_keys(new_staged, SESSION_KEYS)
-    fresh = marts.fct_workout_session(keep_groups(all_staged, touched, SESSION_KEYS))
-    return replace_groups(stored, fresh, touched, SESSION_KEYS)
+    touched = _stored(store, "touched_sessions", distinct_keys(new_staged, SESSION_KEYS))
+    fresh = _stored(store, "merged_sessions", marts.fct_workout_session(keep_groups(all_staged, touched, SESSION_KEYS)))
+    return merge_groups(store.spark, path, fresh, touched, SESSION_KEYS, SERIES_KEYS)
 
 
-def merge_pr_tracker(stored: DataFrame, all_sessions: DataFrame, new_staged: DataFrame) -> DataFrame:
-    """The PR tracker after newly staged sets: every series that received a row is rebuilt.
+def merge_pr_tracker(store: TableStore, path: str, all_sessions: DataFrame, new_staged: DataFrame) -> list[int]:
+    """Bring the PR tracker at ``path`` up to date with newly staged sets; returns the buckets written.
 
     A back-dated session changes later previous-bests and PR flags and
     earlier ranks, so whole series are recomputed; others keep their rows.
     """
-    touched = distinct_keys(new_staged, SERIES_KEYS)
-    fresh = marts.fct_pr_tracker(keep_groups(all_sessions, touched, SERIES_KEYS))
-    return replace_groups(stored, fresh, touched, SERIES_KEYS)
+    touched = _stored(store, "touched_series", distinct_keys(new_staged, SERIES_KEYS))
+    fresh = _stored(store, "merged_series", marts.fct_pr_tracker(keep_groups(all_sessions, touched, SERIES_KEYS)))
+    return merge_groups(store.spark, path, fresh, touched, SERIES_KEYS, SERIES_KEYS)

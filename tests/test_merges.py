@@ -1,7 +1,16 @@
-"""Incremental merges equal full rebuilds; the refresh is repeatable."""
+"""Incremental merges equal full rebuilds and write no more than they must; the refresh is repeatable."""
+
+import glob
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from liftlog import jobs
-from liftlog.plans import marts
+from liftlog.operators.series import SERIES_KEYS
+from liftlog.plans import incremental, marts
+from liftlog.sources import buckets
+from liftlog.sources.store import TableStore
 from tests.compare import spark_rows
 
 
@@ -27,3 +36,48 @@ def test_export_counts_match_reports(spark, sf0001):
     counts = {r["report"]: r["records"] for r in jobs.export_reports_json(spark, sf0001).collect()}
     assert counts["session_report"] == jobs.session_report(spark, sf0001).count()
     assert counts["summary_stats"] == jobs.summary_stats(spark, sf0001).count()
+
+
+@pytest.fixture
+def few_series(spark, sf0001, tmp_path):
+    """All staged sets, those of three athletes' left side as the newer ones, and a store."""
+    staged = jobs.staged_sets(spark, sf0001)
+    some = [r[0] for r in staged.where("side = 'left'").select("athlete_id").distinct().orderBy("athlete_id").limit(3).collect()]
+    newer = F.col("athlete_id").isin(some) & F.coalesce(F.col("side") == "left", F.lit(False)) & (F.col("logged_date") > "2025-09-01")
+    return staged, staged.where(~newer), staged.where(newer), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "table")
+
+
+def _files(path):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+
+
+def test_session_merge_leaves_other_buckets_and_repeats_nothing(spark, few_series):
+    staged, before, newer, store, path = few_series
+    buckets.write_buckets(marts.fct_workout_session(before), path, SERIES_KEYS)
+    old = _files(path)
+    written = incremental.merge_sessions(store, path, staged, newer)
+    new = _files(path)
+    changed = {int(f.split("bucket=")[1].split("/")[0]) for f in old.keys() ^ new.keys()}
+    assert changed == set(written) and 0 < len(written) < buckets.BUCKETS / 4
+    assert all(new[f] == old[f] for f in old.keys() & new.keys())
+    full = marts.fct_workout_session(staged)
+    assert spark_rows(buckets.read_buckets(spark, path), full.columns) == spark_rows(full, full.columns)
+    assert incremental.merge_sessions(store, path, staged, newer) == [] and _files(path) == new
+
+
+def test_pr_merge_leaves_other_buckets_and_a_stopped_merge_leaves_all(spark, few_series):
+    staged, before, newer, store, path = few_series
+    buckets.write_buckets(marts.fct_pr_tracker(marts.fct_workout_session(before)), path, SERIES_KEYS)
+    old = _files(path)
+    touched = newer.select(*SERIES_KEYS).distinct()
+    fresh = marts.fct_pr_tracker(marts.fct_workout_session(staged))
+    # Made to fail once the first rows are written.
+    broken = fresh.withColumn("total_reps", F.when(F.rand(1) < 0.5, F.raise_error(F.lit("stopped"))).otherwise(F.col("total_reps")))
+    with pytest.raises(Exception, match="stopped"):
+        buckets.write_buckets(broken, path, SERIES_KEYS)
+    assert _files(path) == old
+    written = incremental.merge_pr_tracker(store, path, marts.fct_workout_session(staged), newer)
+    assert 0 < len(written) <= touched.count()
+    assert len(_files(path).keys() & old.keys()) > len(old) / 2
+    assert spark_rows(buckets.read_buckets(spark, path), fresh.columns) == spark_rows(fresh, fresh.columns)
+    assert incremental.merge_pr_tracker(store, path, marts.fct_workout_session(staged), newer) == []
