@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog import schemas
+from liftlog.functions import casting
 from liftlog.operators.series import SERIES_KEYS
-from liftlog.plans import analytics, dashboard, export, habits, incremental, marts, quality, refresh, reports, staging
+from liftlog.plans import analytics, dashboard, export, habits, incremental, marts, names, quality, refresh, reports, staging
 from liftlog.plans import uploads as uploads_plan
-from liftlog.sources import buckets, csv_uploads, tables
+from liftlog.sources import buckets, csv_folder, csv_uploads, tables
 from liftlog.sources.store import TableStore
 
 # Reporting date of the shipped jobs: the day after the logs' last date.
@@ -432,3 +433,31 @@ def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "set_log": reports.set_log(staged_sets(spark, data_dir)),
     }
     return dashboard.publish(spark, store, served)
+
+
+def unify_exercise_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PR history with near-identical exercise spellings under one name; the mapping is stored for review."""
+    store = TableStore.for_data(spark, data_dir)
+    staged = staged_sets(spark, data_dir)
+    store.write("exercise_names", names.unified_names(staged, analytics.exercise_name_clusters(staged)))
+    renamed = names.rename_exercises(staged, store.read("exercise_names"))
+    return marts.fct_pr_tracker(marts.fct_workout_session(renamed))
+
+
+def export_athlete_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all raw rows as CSV logs, a folder for each athlete, and return the records read back from them."""
+    folder = f"{TableStore.for_data(spark, data_dir, area='export').root}/logs-{uuid.uuid4().hex}"
+    csv_folder.write_logs(tables.workout_sets(spark, data_dir), "workout_log", folder)
+    csv_folder.write_logs(tables.weigh_ins(spark, data_dir), "weight_log", folder)
+    written = csv_folder.read_folder(spark, folder, csv_folder.WRITTEN_LOGS)
+    return written.select(
+        "athlete_id",
+        "kind",
+        casting.date_value(F.col("date")).alias("date"),
+        "day_type",
+        "exercise",
+        "side",
+        casting.int_value(F.col("set_number")).alias("set_number"),
+        casting.decimal_value(F.col("weight_lbs"), 6).alias("weight_lbs"),
+        casting.int_value(F.col("reps")).alias("reps"),
+    )

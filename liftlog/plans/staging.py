@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions.text import normalize_text
@@ -34,6 +34,14 @@ def kept_set_condition():
     return F.col("date").isNotNull() & F.col("exercise").isNotNull() & F.col("set_number").isNotNull()
 
 
+def exercise_rules(
+    exercise: Column, unilateral: Sequence[str] = UNILATERAL_EXERCISES, single_set: Sequence[str] = SINGLE_SET_EXERCISES
+) -> tuple[Column, Column]:
+    """``is_unilateral`` and ``expected_sets`` of a normalised exercise name."""
+    sets = F.when(exercise.isin(list(single_set)), F.lit(1)).otherwise(F.lit(DEFAULT_EXPECTED_SETS)).cast("int")
+    return exercise.isin(list(unilateral)).alias("is_unilateral"), sets.alias("expected_sets")
+
+
 def stg_workout_log(
     raw: DataFrame,
     unilateral: Sequence[str] = UNILATERAL_EXERCISES,
@@ -57,10 +65,7 @@ def stg_workout_log(
         F.col("set_number").cast("int").alias("set_number"),
         weight.alias("weight_lbs"),
         F.col("reps").cast("int").alias("reps"),
-        exercise.isin(list(unilateral)).alias("is_unilateral"),
-        F.when(exercise.isin(list(single_set)), F.lit(1)).otherwise(F.lit(DEFAULT_EXPECTED_SETS)).cast("int").alias(
-            "expected_sets"
-        ),
+        *exercise_rules(exercise, unilateral, single_set),
         (weight * F.col("reps").cast("int")).cast("decimal(17,2)").alias("set_volume_lbs"),
     )
 

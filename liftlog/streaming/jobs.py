@@ -7,12 +7,16 @@ query resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from liftlog.functions.dates import utc_date
-from liftlog.operators.groups import keep_groups
 from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import marts, staging
 from liftlog.plans.marts import SESSION_KEYS
@@ -149,42 +153,47 @@ ALERT_COLUMNS = (
 )
 
 
+# A series in state: date, day type and heaviest weight (in cents) of each session, in session order.
+_SERIES_STATE = "dates array<date>, day_types array<string>, cents array<long>"
+_ALERT_ROWS = (
+    "athlete_id long, logged_date date, exercise string, side string, max_weight_lbs decimal(6,2), "
+    "prev_best_weight_lbs decimal(6,2), weight_pr_increase_lbs decimal(7,2), is_marker boolean"
+)
+
+
+def _update_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add arriving sets to a series' sessions and give all its alerts anew, after a marker row."""
+    sessions = {(date, day_type): cents for date, day_type, cents in zip(*state.get, strict=True)} if state.exists else {}
+    for batch in batches:
+        for date, day_type, weight in zip(batch["logged_date"], batch["day_type"], batch["weight_lbs"], strict=True):
+            session = (date, None if pd.isna(day_type) else day_type)
+            cents = None if pd.isna(weight) else int(weight * 100)
+            known = sessions.get(session)
+            sessions[session] = known if cents is None else cents if known is None else max(known, cents)
+    in_order = sorted(sessions.items(), key=lambda s: (s[0][0], s[0][1] is None, s[0][1]))
+    state.update(([d for (d, _), _ in in_order], [t for (_, t), _ in in_order], [c for _, c in in_order]))
+    athlete, exercise, side = key
+    rows = [(athlete, None, exercise, side, None, None, None, True)]
+    best = None
+    for (date, _), cents in in_order:
+        if cents is not None:
+            if best is not None and cents > best:
+                rows.append((athlete, date, exercise, side, *(Decimal(c).scaleb(-2) for c in (cents, best, cents - best)), False))
+            best = cents if best is None else max(best, cents)
+    yield pd.DataFrame(rows, columns=[*ALERT_COLUMNS[:7], "is_marker"], dtype=object)
+
+
 def start_pr_alerts(arrivals: DataFrame, folder: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Keep session aggregates in state; after each batch rebuild the PR history of the series it touched.
+    """Keep each series' sessions in state and log the alerts of every series that a batch touches.
 
-    Every touched series gets a marker row plus its current alerts (PRs
-    beyond a first session) in the alert log, so alerts withdrawn by a late
-    row disappear when the series' latest batch is read.
+    A batch writes a marker and the current alerts (PRs beyond a first session) of
+    its series, so alerts withdrawn by a late row disappear when the series' latest
+    batch is read.  Nothing stored earlier is read again.  A series has one session a
+    day and day type at most, which bounds its state.
     """
-    sessions_log = f"{folder}/sessions"
-    alerts_log = f"{folder}/alerts"
-    staged = staging.stg_workout_log(arrivals)
-    agg = staged.groupBy(*SESSION_KEYS, "is_unilateral", "expected_sets").agg(*marts.session_aggregates())
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changelog.write_batch(batch, sessions_log, batch_id)
-        log = spark.read.parquet(sessions_log).where(F.col("batch_id") <= batch_id)
-        keys = [*SESSION_KEYS, "is_unilateral", "expected_sets"]
-        touched = spark.read.parquet(f"{sessions_log}/batch_id={batch_id}").select(*SERIES_KEYS).distinct()
-        sessions = marts.finish_sessions(changelog.current(log, keys))
-        history = marts.pr_history(keep_groups(sessions, touched, SERIES_KEYS))
-        alerts = history.where(F.col("is_weight_pr") & F.col("prev_best_weight_lbs").isNotNull()).select(
-            *ALERT_COLUMNS, F.lit(False).alias("is_marker")
-        )
-        markers = touched.select(
-            "athlete_id",
-            F.lit(None).cast("date").alias("logged_date"),
-            "exercise",
-            "side",
-            F.lit(None).cast("decimal(6,2)").alias("max_weight_lbs"),
-            F.lit(None).cast("decimal(6,2)").alias("prev_best_weight_lbs"),
-            F.lit(None).cast("decimal(7,2)").alias("weight_pr_increase_lbs"),
-            F.lit(True).alias("is_marker"),
-        )
-        changelog.write_batch(alerts.unionByName(markers), alerts_log, batch_id)
-
-    return _start(agg, checkpoint, trigger, "update", sink)
+    sets = staging.stg_workout_log(arrivals).select(*SERIES_KEYS, "logged_date", "day_type", "weight_lbs")
+    alerts = sets.groupBy(*SERIES_KEYS).applyInPandasWithState(_update_series, _ALERT_ROWS, _SERIES_STATE, "update", "NoTimeout")
+    return _start(alerts, checkpoint, trigger, "update", _changelog_sink(f"{folder}/alerts"))
 
 
 def read_pr_alerts(spark: SparkSession, folder: str) -> DataFrame:

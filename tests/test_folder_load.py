@@ -2,11 +2,13 @@
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from liftlog.plans.folder_load import load_folder, loaded_rows
-from liftlog.schemas import UPLOADS, WORKOUT_LOG_COLUMNS
+from liftlog.schemas import UPLOADS, WEIGH_INS, WORKOUT_LOG_COLUMNS, WORKOUT_SETS
+from liftlog.sources import csv_folder
 from liftlog.sources.csv_folder import read_folder
 from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.sources.store import TableStore
@@ -84,3 +86,19 @@ def test_large_files_are_split_inside_quotes(spark, tmp_path):
             spark.conf.unset(name)
     assert blocks > 3
     assert found == _records(_parsed_whole(spark, files))
+
+
+def test_written_logs_read_back_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "FILE_RECORDS", 5)
+    texts = ['a, "b"', "two\nlines", "ends\r", "\r\n", '"', " spaces ", "\t", "#x", "\\", '\\"', "x" * 200, "é日本", None, "", "'", '"",""']
+    at = dt.datetime(2026, 1, 1)
+    sets = [(i % 2, dt.date(2026, 1, 5) if i % 3 else None, t, texts[i - 1], t, i, Decimal("-12.50") if i % 4 else None, None, at) for i, t in enumerate(texts)]
+    sets += [sets[0], (7, *[None] * 7, at)]
+    csv_folder.write_logs(spark.createDataFrame(sets, WORKOUT_SETS), "workout_log", str(tmp_path))
+    csv_folder.write_logs(spark.createDataFrame([(7, dt.date(2026, 1, 5), Decimal("180.10"), at)], WEIGH_INS), "weight_log", str(tmp_path))
+    found = _records(csv_folder.read_folder(spark, str(tmp_path), csv_folder.WRITTEN_LOGS))
+    plain = [tuple(None if v is None or v == "" else str(v) for v in r[1:8]) for r in sets]
+    expected = Counter((r[0], "workout_log", *p) for r, p in zip(sets, plain, strict=True))
+    assert found == expected + Counter([(7, "weight_log", "2026-01-05", None, None, None, None, "180.10", None)])
+    files = list((tmp_path / "athlete_id=0" / "kind=workout_log").glob("*.csv"))
+    assert len(files) > 1 and all(f.read_text().startswith(HEADER) for f in files)
