@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
 from liftlog.llm.storage import set_aside
@@ -105,11 +106,13 @@ def line_frequency_filter(docs: DataFrame, host: str = "source") -> DataFrame:
     text as given), n_common_words (words taken out), base_failed and kept.  Exact
     copies of a document count once: they say nothing about boilerplate.  A NULL
     or empty text has no words and fails; a NULL host is a host of its own;
-    repeated rows are judged alike.
+    repeated rows are judged alike.  Columns of ``docs`` with the names of new ones are
+    replaced.
     """
+    names = [c for c in docs.columns if c not in (*_COUNTS, "base_failed", "kept")]
     name = F.coalesce(F.col(f"`{host}`").cast("string"), F.lit(""))
     owner = F.xxhash64(F.col(f"`{host}`").isNull(), name)
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    row = F.struct(*[F.col(f"`{c}`") for c in names if c != "text"])
     packed = docs.select(row.alias("row"), F.col("text").cast("string").alias("text"), owner.alias("host")).withColumn("document", F.xxhash64("host", "text"))
     hashed = map_batches(packed.select("host", "document", "text"), _hash_lines, "document long, lines array<long>")
     distinct = set_aside(hashed.dropDuplicates(["document"]), "line-hashes")
@@ -117,8 +120,8 @@ def line_frequency_filter(docs: DataFrame, host: str = "source") -> DataFrame:
     common = lines.join(common_lines(lines), "line", "left_semi").groupBy("document").agg(F.collect_list("line").alias("common"))
     # Merged at any size: an executor never has to hold the lists of all documents.
     found = packed.join(common.hint("merge"), "document", "left").select("row", "host", "text", "common")
-    cleaned = map_batches(found, _clean, f"row {packed.schema['row'].dataType.simpleString()}, text string, " + ", ".join(f"{c} long" for c in _COUNTS))
+    cleaned = map_batches(found, _clean, T.StructType([packed.schema["row"], packed.schema["text"], *(T.StructField(c, T.LongType()) for c in _COUNTS)]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = F.col("n_words") - F.col("n_common_words") < MIN_KEPT_SHARE * F.col("n_words")
-    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in names]
     return cleaned.select(*columns, *_COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))

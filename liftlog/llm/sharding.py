@@ -13,7 +13,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from liftlog.llm.storage import set_aside
@@ -48,11 +47,17 @@ def communication_matrix(part_rows: list[int], shards: int, seed: int) -> np.nda
 def _draw(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
     if good + bad < 1_000_000_000:
         return int(rng.hypergeometric(good, bad, sample))
-    # Beyond numpy's range the normal limit is exact to well below one row in a million.
+    # Beyond numpy's range the law is inverted: its terms follow from each other, outwards from the
+    # mean, and those over 40 standard deviations away are less than the smallest number.
     total = good + bad
     mean = sample * good / total
-    spread = np.sqrt(mean * (bad / total) * ((total - sample) / (total - 1)))
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, sample - bad), min(good, sample)))
+    reach = int(40 * np.sqrt(mean * (bad / total))) + 40
+    low, high = max(0, sample - bad, int(mean) - reach), min(good, sample, int(mean) + reach)
+    taken = np.arange(low, high, dtype=np.float64)
+    steps = np.log(good - taken) + np.log(sample - taken) - np.log(taken + 1) - np.log(bad - sample + taken + 1)
+    law = np.concatenate([[0.0], np.cumsum(steps)])
+    law = np.cumsum(np.exp(law - law.max()))
+    return low + int(np.searchsorted(law, rng.random() * law[-1], side="right"))
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -63,10 +68,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     rows are placed separately.  An empty table gives an empty result.
     """
     df = df.drop("shard", "slot")
-    hashed = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
-    # First permutation: a random order inside each part.  The numbers are stored with the
-    # rows, so a repeated task cannot renumber them.
-    mixed = df.select(F.struct(*df.columns).alias("row"), F.xxhash64(F.lit(seed), *hashed).alias("key"))
+    # First permutation: a random order inside each part, from each row's own number, so that
+    # copies of a row part.  The new numbers are stored with the rows, so a repeated task cannot
+    # renumber them.
+    mixed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("key"))
     mixed = mixed.sortWithinPartitions("key").select("row", F.monotonically_increasing_id().alias("number"))
     parts = set_aside(mixed, "shuffle-parts").withColumn("part", F.shiftrightunsigned("number", 33))
 

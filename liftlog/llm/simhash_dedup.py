@@ -138,7 +138,9 @@ def _grouped(docs: DataFrame, size: int, max_bits: int) -> tuple[DataFrame, Data
     """The stored documents, numbered, and for each fingerprint its group's ``component_id`` and the row that stands for it."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    numbered = add_fingerprints(docs, size).select(F.struct(*docs.columns).alias("row"), "fingerprint", F.monotonically_increasing_id().alias("number"))
+    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+    row = F.struct(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
+    numbered = add_fingerprints(packed, size).select(row.alias("row"), "fingerprint", F.monotonically_increasing_id().alias("number"))
     stored = set_aside(numbered, "simhash-documents")
     links = linked_fingerprints(stored, max_bits).distinct()
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))

@@ -136,11 +136,12 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself: a row of ``docs`` for each time the mix reads it, with the words read as its ``text``.
 
     Whole documents keep their text as it is; where a block boundary cuts one,
-    the words of the part are joined by one space.
+    the words of the part are joined by one space.  Other columns stay as they are.
     """
-    mixed = mix_sources(docs.withColumn("size", count_words("text")))
-    rows = mixed.select(*docs.columns, "size", F.explode("pieces").alias("piece"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    mixed = mix_sources(docs.select("text", "source", others.alias("others"), count_words("text").alias("size")))
+    rows = mixed.select("text", "others", "size", F.explode("pieces").alias("piece"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.array_join(F.slice(words, F.col("piece.first_word").cast("int") + 1, (F.col("piece.end_word") - F.col("piece.first_word")).cast("int")), " ")
     whole = (F.col("piece.first_word") == 0) & (F.col("piece.end_word") == F.col("size"))
-    return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(*docs.columns)
+    return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(*["text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])

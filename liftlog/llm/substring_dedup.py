@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
 from liftlog.llm.fm_index import WindowIndex
@@ -233,9 +234,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, index_
     if window <= ANCHOR_WORDS:
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    packed = docs.select(F.struct(*[c for c in names if c != "text"]).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c != "text"]).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"))
     keyed = packed.withColumn("document", F.xxhash64("doc_id", "text"))
     cuts = _repeats(keyed.select("text", "document", "doc_id"), window, index_words).groupBy("document", "doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     joined = keyed.join(cuts, ["document", "doc_id"], "left").select("row", "text", "cuts")
-    cleaned = map_batches(joined, _remove, f"row {packed.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long")
+    cleaned = map_batches(joined, _remove, T.StructType([packed.schema["row"], packed.schema["text"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
     return cleaned.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in names], "n_words", "n_removed")

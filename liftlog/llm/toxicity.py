@@ -8,14 +8,13 @@ are given per document: in a toxic one, the words that most set toxic documents
 apart carry the label, in a clean one every word is clean.  A document is judged
 by its few most toxic words.
 
-Two limits: letters other than a-z and their accented forms share four codes, so
-insults in Cyrillic, Greek, Arabic or Chinese script cannot be told from ordinary
-words; and words of up to three letters are never learned as insults.
+a-z have a code each and all other letters, accented ones too, share 36 codes.  That
+tells the letters of an alphabet apart; in scripts of thousands of characters, several
+look the same to the kernel.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,25 +38,27 @@ TOP_WORDS = 3
 CHANCE = 0.001
 _PAIRS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _GAP = np.array([DECAY ** (b - 2) for _, b in _PAIRS], dtype=np.float32)
-_WIDTH = 1 << 15
+# Letter codes have six bits, triples three codes.
+_BITS = 6
+_WIDTH = 1 << 3 * _BITS
 
 
 def _letter_codes() -> np.ndarray:
-    """1-26 for a-z with or without accents, 27-30 for other letters, 0 for white space, 255 for the rest."""
+    """1-26 for a-z, 27-62 for other letters, 0 for white space, 255 for the rest; upper case counts as lower case."""
     codes = np.full(0x2000, 255, dtype=np.uint8)
     for i in range(len(codes)):
-        base = unicodedata.normalize("NFD", chr(i).lower())[0]
-        if "a" <= base <= "z":
-            codes[i] = ord(base) - 96
-        elif base.isalpha():
-            codes[i] = 27 + ord(base) % 4
-        elif base.isspace():
+        small = chr(i).lower()[0]
+        if "a" <= small <= "z":
+            codes[i] = ord(small) - 96
+        elif small.isalpha():
+            codes[i] = 27 + ord(small) % 36
+        elif small.isspace():
             codes[i] = 0
     return codes
 
 
 _CODES = _letter_codes()
-_WORD_START = 31
+_WORD_START = 63
 
 
 def letters(text: str) -> np.ndarray:
@@ -66,7 +67,7 @@ def letters(text: str) -> np.ndarray:
     Single letters in a row, as in a word spelled with gaps, count as one word.
     """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = np.where(points < len(_CODES), _CODES[np.minimum(points, len(_CODES) - 1)], 27 + points % 4).astype(np.uint8)
+    codes = np.where(points < len(_CODES), _CODES[np.minimum(points, len(_CODES) - 1)], 27 + points % 36).astype(np.uint8)
     codes = np.concatenate([[0], codes[codes != 255], [0, 0, 0]]).astype(np.uint8)
     codes = codes[np.append(True, (codes[1:] > 0) | (codes[:-1] > 0))]
     alone = np.zeros(len(codes), dtype=bool)
@@ -84,7 +85,7 @@ def triples(codes: np.ndarray) -> np.ndarray:
     reach = np.ones(n, dtype=bool)
     wide = codes.astype(np.int32)
     inside = [reach := reach & (codes[i : i + n] > 0) for i in range(SPAN)]
-    return np.stack([np.where(inside[b], wide[:n] * 1024 + wide[a : a + n] * 32 + wide[b : b + n], 0) for a, b in _PAIRS], axis=1)
+    return np.stack([np.where(inside[b], (wide[:n] << 2 * _BITS) + (wide[a : a + n] << _BITS) + wide[b : b + n], 0) for a, b in _PAIRS], axis=1)
 
 
 def stretch_scores(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ def stretch_scores(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
         while done <= b:
             inside = inside & (codes[done : done + n] > 0)
             done += 1
-        at = wide[:n] * 1024 + wide[a : a + n] * 32 + wide[b : b + n]
+        at = (wide[:n] << 2 * _BITS) + (wide[a : a + n] << _BITS) + wide[b : b + n]
         single += table[at * inside] * gap
     # A stretch ends with its word: later starts count only while no white space lies between.
     total, inside = single.copy(), codes[:n] > 0
@@ -151,13 +152,13 @@ def _stretch(codes: np.ndarray, at: int) -> np.ndarray:
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
-    """Hashed runs of five letters (or the mark and four) that begin at each position; 0 where one would leave the word."""
+    """Hashed runs of five letters (or the mark and four, or the mark and a whole shorter word) that begin at each position; 0 where one would leave the word."""
     n = len(codes) - 4
     code, inside = np.zeros(n, dtype=np.uint32), np.ones(n, dtype=bool)
     for i in range(5):
-        code = code * np.uint32(32) + codes[i : i + n]
-        inside &= codes[i : i + n] > 0
-    return np.where(inside, (code * np.uint32(2654435761)) >> np.uint32(12), 0)
+        inside = inside & (codes[i : i + n] > 0)
+        code = (code << np.uint32(_BITS)) + codes[i : i + n] * inside
+    return np.where(inside | (codes[:n] == _WORD_START), (code * np.uint32(2654435761)) >> np.uint32(12), 0)
 
 
 def _chance(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
@@ -228,9 +229,12 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
 def _fit_table(positives: np.ndarray, negatives: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Nyström features of all stretches, a linear machine on them, and its weights folded back into the triples."""
     gaps = np.tile(_GAP, STARTS)
+    # Only triples that occur get a column; 0, for none, is always the first.
+    occurring = np.unique(np.append(np.concatenate([positives, negatives]), 0))
+    positives, negatives = (np.searchsorted(occurring, x) for x in (positives, negatives))
     distinct = [np.unique(x, axis=0) for x in (positives, negatives)]
     marks = np.concatenate([x[rng.permutation(len(x))[:n]] for x, n in zip(distinct, (2 * LANDMARKS // 3, LANDMARKS // 3), strict=True)])
-    dense = np.zeros((len(marks), _WIDTH), dtype=np.float32)
+    dense = np.zeros((len(marks), len(occurring)), dtype=np.float32)
     for row, mark in zip(dense, marks, strict=True):
         np.add.at(row, mark, gaps)
     dense[:, 0] = 0
@@ -243,7 +247,8 @@ def _fit_table(positives: np.ndarray, negatives: np.ndarray, rng: np.random.Gene
     features = np.concatenate([np.einsum("ijk,j->ik", projection[part], gaps) for part in np.array_split(everything, max(1, len(everything) // 500))])
     labels = np.arange(len(everything)) < len(positives)
     weights = fit_hinge(features.astype(np.float64), labels, features.shape[1], cost=1.0, epochs=10)
-    table = (projection @ weights[:-1]).astype(np.float32)
+    table = np.zeros(_WIDTH, dtype=np.float32)
+    table[occurring] = projection @ weights[:-1]
     table[0] = 0
     return table
 

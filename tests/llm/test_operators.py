@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -23,6 +24,7 @@ from liftlog.llm import (
     toxicity,
     weighted_minhash,
 )
+from liftlog.llm.linear_svm import probability
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 
@@ -270,6 +272,57 @@ def test_insults_of_a_small_group_are_learned():
     assert len(toxicity._witnesses(toxic, clean)) == 15
 
 
+def test_insults_of_ordinary_syllables_short_words_and_other_alphabets():
+    """Made-up insults that only accents, length or Cyrillic letters tell from the words around them."""
+    rng = random.Random(3)
+    parts = {"fr": ["re", "eux", "ré", "ment", "la", "on", "tion", "ai"], "ru": ["ва", "но", "ре", "ска", "ти", "мо", "лен"]}
+
+    def document(lang, insult):
+        words = ["".join(rng.choices(parts[lang], k=rng.randint(1, 3))) for _ in range(60)]
+        return " ".join([*words[:30], *([insult] if insult else []), *words[30:]])
+
+    insults = {"fr": ["zéeux", "zéeuxment", "fiz"], "ru": ["дурак", "дураки"]}
+    rows = [(document(lang, rng.choice(insults[lang]) if toxic else None), toxic, lang) for lang in insults for toxic in (0, 1) for _ in range(240)]
+    rng.shuffle(rows)
+    table = pd.DataFrame(rows, columns=["text", "label", "lang"])
+
+    class Sample:
+        def toPandas(self):
+            return table[:640]
+
+    model = toxicity.fit_toxicity(Sample())
+    held = table[640:]
+    scores = probability(np.array([model.margin(toxicity.letters(t)) for t in held["text"]]), model.slope, model.offset)
+    for lang in insults:
+        own = (held["lang"] == lang).to_numpy()
+        assert np.mean((scores[own] >= 0.7) == held["label"][own]) > 0.9
+
+
+def test_shuffle_follows_the_exact_law():
+    """Draws from populations beyond a billion rows, against the chance that a part of 10 rows sends none to one of 24 shards."""
+    rng = np.random.default_rng(1)
+    draws = np.array([sharding._draw(rng, 10**11, 23 * 10**11, 10) for _ in range(4_000)])
+    assert abs((draws == 0).mean() - (23 / 24) ** 10) < 0.03 and abs(draws.mean() - 10 / 24) < 0.04
+    large = np.array([sharding._draw(rng, 6 * 10**8, 6 * 10**8, 10**6) for _ in range(300)])
+    assert abs(large.mean() - 5 * 10**5) < 150 and 400 < large.std() < 600
+
+
+def test_copies_of_a_row_spread_over_shards(spark):
+    rows = spark.range(100).select(F.explode(F.array_repeat("id", 24)).alias("doc_id")).coalesce(1)
+    shards = sharding.shuffle_into_shards(rows, 24).groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).agg(F.avg("n")).first()[0]
+    assert 14 < shards < 16.5
+
+
+def test_extra_columns_of_any_name_stay(spark, docs):
+    """A column for each name that the operators make up, and one with a space."""
+    names = ["my col", "fingerprint", "size", "target", "score", "number", "row", "others", "component", "key", "slice", "cuts"]
+    odd = docs.drop("shard").where("doc_id is not null").select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    operators = [line_quality.line_frequency_filter, substring_dedup.remove_repeated_passages, simhash_dedup.drop_near_duplicates, source_mixing.mixed_texts]
+    for operator in [*operators, lambda d: sharding.shuffle_into_shards(d, 3)]:
+        found = operator(odd).collect()
+        assert found and all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names)
+
+
 def test_quality_model_on_held_out_documents(spark, nothing):
     model = quality_classifier.fit_quality(_labelled(spark, False).where("doc_id < 400"))
     scored = quality_classifier.score_quality(_labelled(spark, False).where("doc_id >= 400"), model).collect()
