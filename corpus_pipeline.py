@@ -18,13 +18,15 @@ from liftlog.llm.storage import set_aside
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``n_chars`` brought up to date after a change of ``text``."""
-    return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(*columns) if "n_chars" in columns else docs.select(*columns)
+    return (docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else docs).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model, trained on the labelled ones, rejects."""
     model = queries.toxicity_model(spark, data_dir)
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < queries.DECISION).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    kept = toxicity.score_toxicity(docs.select("text", others.alias("others")), model).where(F.col("score") < queries.DECISION)
+    return kept.select(*["text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
