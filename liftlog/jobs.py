@@ -330,8 +330,8 @@ def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply(spark: SparkSession, data_dir: str, kind: str, raw: DataFrame, table: str) -> DataFrame:
     store = TableStore.for_data(spark, data_dir)
-    new_raw, checks = uploads_plan.apply_uploads(raw, tables.uploads(spark, data_dir), kind)
-    store.write(f"upload_outcomes_{kind}", checks.select(*uploads_plan.CHECK_COLUMNS))
+    uploads = tables.uploads(spark, data_dir)
+    new_raw, _ = uploads_plan.apply_uploads(raw, uploads, kind, *uploads_plan.store_parsed(store, uploads))
     store.write(table, new_raw)
     return store.read(table)
 
@@ -354,7 +354,7 @@ def append_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = TableStore.for_data(spark, data_dir)
     store.register("raw_workout_log_appended", tables.table_path(data_dir, "workout_sets"))
-    store.append("raw_workout_log_appended", uploads_plan.loadable_records(tables.uploads(spark, data_dir)))
+    store.append("raw_workout_log_appended", uploads_plan.loadable_records(*uploads_plan.store_parsed(store, tables.uploads(spark, data_dir))))
     columns = [f.name for f in schemas.WORKOUT_SETS.fields]
     return store.read("raw_workout_log_appended").select(*columns)
 

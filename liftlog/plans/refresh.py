@@ -10,69 +10,59 @@ re-run ends with the same rows and no duplicates.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.plans import marts, staging
-from liftlog.plans.uploads import apply_uploads, typed_records, upload_checks
-from liftlog.sources.csv_uploads import parse_uploads
+from liftlog.plans.uploads import apply_uploads, store_parsed
 from liftlog.sources.store import TableStore
 
-RELATIONS = (
-    "raw_workout_log",
-    "raw_weight_log",
-    "stg_workout_log",
-    "stg_weight_log",
-    "fct_daily_weight",
-    "fct_workout_session",
-    "fct_pr_tracker",
-)
 
+class RowCounts:
+    """Numbers of rows, taken while the tables are written."""
+
+    def __init__(self) -> None:
+        self._observed: dict[str, tuple[Observation, str]] = {}
+
+    def watch(self, df: DataFrame, **conditions: Column) -> DataFrame:
+        """Count, under each name, the rows of ``df`` that meet its condition."""
+        seen = Observation()
+        self._observed |= {name: (seen, name) for name in conditions}
+        return df.observe(seen, *[F.count_if(condition).alias(name) for name, condition in conditions.items()])
 
-def _parsed(spark: SparkSession, store: TableStore, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse and type every upload once; both chains read the stored records and outcomes."""
-    typed = typed_records(parse_uploads(uploads))
-    store.write("upload_records", typed)
-    typed = store.read("upload_records")
-    store.write("upload_outcomes", upload_checks(uploads, typed))
-    return typed, store.read("upload_outcomes")
+    def rows(self) -> list[tuple[str, int]]:
+        return [(name, seen.get.get(column) or 0) for name, (seen, column) in self._observed.items()]
 
 
-def _workout_chain(spark: SparkSession, store: TableStore, workout_sets: DataFrame, uploads: DataFrame, parsed) -> None:
+def _workout_chain(store: TableStore, counts: RowCounts, workout_sets: DataFrame, uploads: DataFrame, parsed) -> None:
     raw, _ = apply_uploads(workout_sets, uploads, "workout_log", *parsed)
-    store.write("raw_workout_log", raw)
+    store.write("raw_workout_log", counts.watch(raw, raw_workout_log=F.lit(True), stg_workout_log=staging.kept_set_condition()))
     staged = staging.stg_workout_log(store.read("raw_workout_log"))
     staged.createOrReplaceTempView("stg_workout_log")
-    store.write("fct_workout_session", marts.fct_workout_session(spark.table("stg_workout_log")))
-    store.write("fct_pr_tracker", marts.fct_pr_tracker(store.read("fct_workout_session")))
+    store.write("fct_workout_session", counts.watch(marts.fct_workout_session(staged), fct_workout_session=F.lit(True)))
+    store.write("fct_pr_tracker", counts.watch(marts.fct_pr_tracker(store.read("fct_workout_session")), fct_pr_tracker=F.lit(True)))
 
 
-def _weight_chain(spark: SparkSession, store: TableStore, weigh_ins: DataFrame, uploads: DataFrame, parsed) -> None:
+def _weight_chain(store: TableStore, counts: RowCounts, weigh_ins: DataFrame, uploads: DataFrame, parsed) -> None:
     raw, _ = apply_uploads(weigh_ins, uploads, "weight_log", *parsed)
-    store.write("raw_weight_log", raw)
+    store.write("raw_weight_log", counts.watch(raw, raw_weight_log=F.lit(True), stg_weight_log=staging.kept_weight_condition()))
     staged = staging.stg_weight_log(store.read("raw_weight_log"))
     staged.createOrReplaceTempView("stg_weight_log")
-    store.write("fct_daily_weight", marts.fct_daily_weight(spark.table("stg_weight_log")).select(*marts.DAILY_WEIGHT_COLUMNS))
+    daily = marts.fct_daily_weight(staged).select(*marts.DAILY_WEIGHT_COLUMNS)
+    store.write("fct_daily_weight", counts.watch(daily, fct_daily_weight=F.lit(True)))
 
 
 def refresh_all(
     spark: SparkSession, store: TableStore, workout_sets: DataFrame, weigh_ins: DataFrame, uploads: DataFrame
 ) -> DataFrame:
     """Run both chains and return ``table_name, row_count`` for the seven relations."""
-    parsed = _parsed(spark, store, uploads)
-    errors = []
+    parsed = store_parsed(store, uploads)
+    counts, errors = RowCounts(), []
     for chain, raw in ((_workout_chain, workout_sets), (_weight_chain, weigh_ins)):
         try:
-            chain(spark, store, raw, uploads, parsed)
+            chain(store, counts, raw, uploads, parsed)
         except Exception as exc:  # the other chain still commits; the failure is raised below
             errors.append(exc)
     if errors:
         raise errors[0]
-    sources = {name: (spark.table(name) if name.startswith("stg_") else store.read(name)) for name in RELATIONS}
-    counts = [
-        df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
-        for name, df in sources.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(counts.rows(), "table_name string, row_count long")

@@ -34,6 +34,11 @@ def kept_set_condition():
     return F.col("date").isNotNull() & F.col("exercise").isNotNull() & F.col("set_number").isNotNull()
 
 
+def kept_weight_condition() -> Column:
+    """A raw weigh-in is kept when date and weight are present."""
+    return F.col("date").isNotNull() & F.col("weight_lbs").isNotNull()
+
+
 def exercise_rules(
     exercise: Column, unilateral: Sequence[str] = UNILATERAL_EXERCISES, single_set: Sequence[str] = SINGLE_SET_EXERCISES
 ) -> tuple[Column, Column]:
@@ -72,7 +77,7 @@ def stg_workout_log(
 
 def stg_weight_log(raw: DataFrame) -> DataFrame:
     """Clean raw weigh-ins: keep rows with both a date and a weight, unchanged otherwise."""
-    return raw.where(F.col("date").isNotNull() & F.col("weight_lbs").isNotNull()).select(
+    return raw.where(kept_weight_condition()).select(
         "athlete_id",
         F.col("date").alias("logged_date"),
         F.col("weight_lbs").cast("decimal(5,2)").alias("weight_lbs"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from liftlog.functions import casting
 from liftlog.schemas import TEXT_LIMITS, WEIGH_INS, WORKOUT_LOG_COLUMNS, WORKOUT_SETS
 from liftlog.sources.csv_uploads import parse_uploads
+from liftlog.sources.store import TableStore
 
 # Decimal precision of the weight column of each raw table (both keep cents).
 WEIGHT_PRECISION = {"workout_log": 6, "weight_log": 5}
@@ -74,6 +75,14 @@ def upload_checks(uploads: DataFrame, typed: DataFrame | None = None) -> DataFra
 CHECK_COLUMNS = ("upload_id", "athlete_id", "kind", "records", "bad_records", "first_bad_record", "passes")
 
 
+def store_parsed(store: TableStore, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse and type every upload once: its records and outcomes, stored in ``upload_records`` and ``upload_outcomes``."""
+    store.write("upload_records", typed_records(parse_uploads(uploads)))
+    typed = store.read("upload_records")
+    store.write("upload_outcomes", upload_checks(uploads, typed))
+    return typed, store.read("upload_outcomes")
+
+
 def upload_rejects(typed: DataFrame) -> DataFrame:
     """Every record that fails typing, its text unchanged and the failing columns in column order."""
     return typed.where(F.col("is_bad")).select(
@@ -138,10 +147,8 @@ def apply_uploads(
     return kept.select(*columns).unionByName(new_rows.select(*columns)), checks
 
 
-def loadable_records(uploads: DataFrame, kind: str = "workout_log") -> DataFrame:
-    """Typed rows of every distinct passing upload of ``kind``, repeats kept."""
-    typed = typed_records(parse_uploads(uploads))
-    checks = upload_checks(uploads, typed)
+def loadable_records(typed: DataFrame, checks: DataFrame, kind: str = "workout_log") -> DataFrame:
+    """Typed rows of every distinct passing upload of ``kind``, repeats kept; ``checks`` are the outcomes of the uploads."""
     passing = checks.where(F.col("passes") & (F.col("kind") == F.lit(kind))).select("upload_id", "uploaded_at")
     rows = loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, kind)
     schema = WORKOUT_SETS if kind == "workout_log" else WEIGH_INS

@@ -223,12 +223,14 @@ def start_upload_ingest(uploads: DataFrame, folder: str, checkpoint: str, trigge
         except Exception as exc:  # first batch: nothing logged yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        typed = typed_records(parse_uploads(fresh))
+        # Kept while the batch is written: outcomes and rows come from the same records.
+        typed = typed_records(parse_uploads(fresh)).persist()
         checks = upload_checks(fresh, typed)
         changelog.write_batch(checks.select(*CHECK_COLUMNS, "uploaded_at"), outcomes_log, batch_id)
         passing = checks.where(F.col("passes") & (F.col("kind") == "workout_log")).select("upload_id", "uploaded_at")
         rows = loaded_rows(typed.join(passing.select("upload_id"), "upload_id", "left_semi"), passing, "workout_log")
         changelog.write_batch(rows, records_log, batch_id)
+        typed.unpersist()
 
     return _start(uploads, checkpoint, trigger, "append", sink)
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from liftlog import jobs
 from liftlog.operators.series import SERIES_KEYS
-from liftlog.plans import incremental, marts
-from liftlog.sources import buckets
+from liftlog.plans import incremental, marts, refresh, staging
+from liftlog.plans.uploads import apply_uploads, typed_records
+from liftlog.schemas import RAW_SCHEMAS
+from liftlog.sources import buckets, tables
+from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.sources.store import TableStore
 from tests.compare import spark_rows
 
@@ -27,9 +30,34 @@ def test_pr_merge_equals_full_rebuild(spark, sf0001):
 
 
 def test_refresh_twice_gives_same_tables(spark, sf0001):
-    first = {r["table_name"]: r["row_count"] for r in jobs.refresh_all(spark, sf0001).collect()}
-    second = {r["table_name"]: r["row_count"] for r in jobs.refresh_all(spark, sf0001).collect()}
-    assert first == second and len(first) == 7
+    """Counts taken while writing are those of the stored rows, and a second run stores the same rows."""
+    results = []
+    for _ in range(2):
+        counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_all(spark, sf0001).collect()}
+        store = TableStore.for_data(spark, sf0001, area="refresh")
+        relations = {n: spark.table(n) if n.startswith("stg_") else store.read(n) for n in counts}
+        results.append({n: spark_rows(df, df.columns) for n, df in relations.items()})
+        assert counts == {n: sum(rows.values()) for n, rows in results[-1].items()} and len(counts) == 7
+    assert results[0] == results[1]
+    raw, _ = apply_uploads(tables.workout_sets(spark, sf0001), tables.uploads(spark, sf0001), "workout_log")
+    assert results[0]["raw_workout_log"] == spark_rows(raw, raw.columns)
+    history = marts.fct_pr_tracker(marts.fct_workout_session(staging.stg_workout_log(raw)))
+    assert results[0]["fct_pr_tracker"] == spark_rows(history, history.columns)
+
+
+def test_refresh_of_empty_tables(spark, tmp_path):
+    empty = [spark.createDataFrame([], RAW_SCHEMAS[n]) for n in ("workout_sets", "weigh_ins", "uploads")]
+    counts = refresh.refresh_all(spark, TableStore(spark, str(tmp_path)), *empty).collect()
+    assert len(counts) == 7 and not any(r["row_count"] for r in counts)
+
+
+def test_append_adds_every_loadable_upload(spark, sf0001):
+    raw, uploads = tables.workout_sets(spark, sf0001), tables.uploads(spark, sf0001)
+    typed = typed_records(parse_uploads(uploads)).where("kind = 'workout_log'")
+    failed = {r[0] for r in typed.where("is_bad").select("upload_id").distinct().collect()}
+    loaded = typed.where(~F.col("upload_id").isin(failed)).select("athlete_id", F.col("t_date").alias("date"), F.col("t_exercise").alias("exercise"), F.col("t_reps").alias("reps"))
+    columns = loaded.columns
+    assert failed and spark_rows(jobs.append_uploads(spark, sf0001), columns) == spark_rows(raw, columns) + spark_rows(loaded, columns)
 
 
 def test_export_counts_match_reports(spark, sf0001):

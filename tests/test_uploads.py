@@ -129,8 +129,8 @@ def test_apply_picks_latest_passing_upload_per_athlete(spark):
     ]
     outcome = {r["upload_id"]: r["passes"] for r in checks.collect()}
     assert outcome == {1: True, 2: True, 3: False, 4: False}
-    appended = up.loadable_records(ups)
-    assert appended.count() == 3
+    typed = up.typed_records(parse_uploads(ups))
+    assert up.loadable_records(typed, up.upload_checks(ups, typed)).count() == 3
 
 
 def test_rejects_name_failing_columns_in_order(spark):
