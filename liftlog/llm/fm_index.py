@@ -1,4 +1,4 @@
-"""A compressed full-text index over sequences of numbers, searched backwards for many patterns at once."""
+"""A full-text index over stored sequences of numbers, through which other sequences are streamed backwards."""
 
 from __future__ import annotations
 
@@ -31,81 +31,122 @@ class WaveletMatrix:
         return at
 
 
-class WindowIndex:
-    """Index of several sequences that tells, for every window of a fixed size, the least owner having it.
+class PassageIndex:
+    """FM-index of stored sequences that gives the matching statistics of others.
 
-    ``sequences`` are laid end to end in ``symbols`` with lengths ``lengths``;
-    ``owners`` holds one number per sequence.
+    The sequences lie end to end in ``symbols`` (numbers from 1 to ``highest``) with
+    lengths ``lengths``; ``owners`` holds one number per sequence.  Neither the text
+    nor the suffix order is kept: what stays is the Burrows-Wheeler transform as bit
+    vectors, how much neighbouring suffixes share, and the least owner of every run of
+    ``size`` symbols.
     """
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray, size: int):
-        self.size, self.lengths = size, lengths
-        codes, distinct = pd.factorize(symbols)
-        # Each sequence is followed by the symbol 0, which no window contains.
-        self.ends = np.cumsum(lengths + 1) - 1
-        text = np.zeros(int(self.ends[-1]) + 1, dtype=np.int64)
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray, size: int, highest: int):
+        self.size = size
+        # Each sequence is followed by the symbol 0, which no streamed sequence contains.
+        ends = np.cumsum(lengths + 1) - 1
+        text = np.zeros(int(ends[-1]) + 1, dtype=np.int64)
         inside = np.ones(len(text), dtype=bool)
-        inside[self.ends] = False
-        text[inside] = codes + 1
-        self.text = text
-        order, classes = self._sorted_suffixes(text, size)
-
-        # The Burrows-Wheeler transform, kept only as bit vectors.
-        symbols_before = text[order - 1]
-        self.matrix = WaveletMatrix(symbols_before, max(1, int(len(distinct)).bit_length()))
-        smaller = np.append(0, np.cumsum(np.bincount(text, minlength=len(distinct) + 1)))[:-1]
-        every = np.arange(len(distinct) + 1)
-        self.shift = smaller - self.matrix.descend(every, np.zeros(len(every), dtype=np.int64))
-
-        # Suffixes that start with the same window stand together.
-        starts = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
-        self.window_of = np.cumsum(np.append(True, classes[1:] != classes[:-1])) - 1
-        self.window_start, self.window_end = starts, np.append(starts[1:], len(text))
-        owner = np.repeat(owners, lengths + 1)
-        self.least_owner = np.minimum.reduceat(owner[order], starts)
-
-    @staticmethod
-    def _sorted_suffixes(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in order of what follows them (``size`` + 1 symbols or more), and a number for each first window."""
-        rank, reach, window = text, 1, None
-        while True:
-            if reach * 2 >= size and window is None:
-                window = rank * (int(rank.max()) + 1) + _ahead(rank, size - reach)
-            if reach > size:
-                break
-            key = rank * (int(rank.max()) + 1) + _ahead(rank, reach)
-            order = np.argsort(key, kind="stable")
-            ordered = key[order]
-            rank = np.empty_like(text)
-            rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
-            reach *= 2
-        return order, window[order]
-
-    def first_owners(self) -> np.ndarray:
-        """For every position of the indexed sequences where a window starts, the least owner of that window; else the largest number.
-
-        All sequences are streamed through the index together, from their ends.
-        Matching grows by one symbol a step and is cut back to one window, so a
-        position costs one backward step whatever the window size.
+        inside[ends] = False
+        text[inside] = symbols
+        order, shared = _sorted_suffixes(text, size)
+
+        self.rows = len(text)
+        self.matrix = WaveletMatrix(text[order - 1], highest.bit_length())
+        counts = np.bincount(text, minlength=highest + 1)
+        self.known = counts > 0
+        every = np.arange(highest + 1)
+        self.shift = np.cumsum(counts) - counts - self.matrix.descend(every, np.zeros(len(every), dtype=np.int64))
+
+        # Row i shares its first shared[i] symbols with row i - 1.
+        self.shared = shared
+        self.above, self.below = _nearest_smaller(shared, -1), _nearest_smaller(shared, 1)
+        fresh = shared[:-1] < size
+        self.passage = (np.cumsum(fresh) - 1).astype(np.int32)
+        starts = np.flatnonzero(fresh)
+        self.bounds = np.append(starts, self.rows)
+        self.least_owner = np.minimum.reduceat(np.repeat(owners, lengths + 1)[order], starts)
+
+    def _extended(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that start with ``symbol`` and go on like rows ``low`` to ``high``."""
+        return self.shift[symbol] + self.matrix.descend(symbol, low), self.shift[symbol] + self.matrix.descend(symbol, high)
+
+    def matches(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Matching statistics of the sequences laid end to end in ``symbols``.
+
+        For every position: how many symbols from there on stand somewhere in the
+        index (``size`` at most), and the least owner of a match of full size (else the
+        largest number).  All sequences are read together from their ends.  A match
+        that cannot be extended loses symbols at its far end until it can.
         """
-        found = np.full(len(self.text), np.iinfo(np.int64).max)
-        order = np.argsort(-self.lengths, kind="stable")
-        lengths, ends = self.lengths[order], self.ends[order]
-        low, high = np.zeros(len(order), dtype=np.int64), np.full(len(order), len(self.text), dtype=np.int64)
+        length = np.zeros(len(symbols), dtype=np.int64)
+        owner = np.full(len(symbols), np.iinfo(np.int64).max)
+        order = np.argsort(-lengths, kind="stable")
+        lengths, ends = lengths[order], np.cumsum(lengths)[order]
+        low, high, depth = np.zeros(len(order), dtype=np.int64), np.full(len(order), self.rows), np.zeros(len(order), dtype=np.int64)
         for step in range(1, int(lengths[0]) + 1):
             n = int(np.searchsorted(-lengths, -step, side="right"))
+            low, high, depth = low[:n], high[:n], depth[:n]
             at = ends[:n] - step
-            symbol = self.text[at]
-            low, high = self.shift[symbol] + np.stack([self.matrix.descend(symbol, x[:n]) for x in (low, high)])
-            if step >= self.size:
-                window = self.window_of[low]
-                found[at] = self.least_owner[window]
-                low, high = self.window_start[window], self.window_end[window]
-        return found
+            symbol = symbols[at]
+            unknown = ~self.known[symbol]
+            low[unknown], high[unknown], depth[unknown] = 0, self.rows, -1
+            todo = np.flatnonzero(~unknown)
+            while len(todo):
+                a, b = self._extended(symbol[todo], low[todo], high[todo])
+                found = a < b
+                low[todo[found]], high[todo[found]] = a[found], b[found]
+                todo = todo[~found]
+                a, b = low[todo], high[todo]
+                keep = np.maximum(self.shared[a], self.shared[b])
+                low[todo] = np.where(self.shared[a] == keep, self.above[a], a)
+                high[todo] = np.where(self.shared[b] == keep, self.below[b], b)
+                depth[todo] = keep
+            depth += 1
+            full = np.flatnonzero(depth >= self.size)
+            passage = self.passage[low[full]]
+            owner[at[full]] = self.least_owner[passage]
+            low[full], high[full], depth[full] = self.bounds[passage], self.bounds[passage + 1], self.size
+            length[at] = depth
+        return length, owner
+
+
+def _sorted_suffixes(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of what follows them (more than ``size`` symbols), and how many symbols neighbours share.
+
+    The second has an entry more than the first, -1 at both ends and ``size`` at most.
+    """
+    ranks, reach = [text], 1
+    while reach <= size:
+        rank = ranks[-1]
+        key = rank * (int(rank.max()) + 1) + _ahead(rank, reach)
+        order = np.argsort(key, kind="stable")
+        ordered = key[order]
+        rank = np.empty_like(text)
+        rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+        ranks.append(rank)
+        reach *= 2
+    same = np.zeros(len(text) - 1, dtype=np.int64)
+    last = len(text) - 1
+    for rank in reversed(ranks):
+        equal = rank[np.minimum(order[:-1] + same, last)] == rank[np.minimum(order[1:] + same, last)]
+        same += equal * reach
+        reach //= 2
+    return order, np.concatenate([[-1], np.minimum(same, size), [-1]]).astype(np.int32)
+
+
+def _nearest_smaller(values: np.ndarray, step: int) -> np.ndarray:
+    """For every inner position the nearest one with a smaller value, before it (``step`` -1) or after it (1)."""
+    at = np.clip(np.arange(len(values)) + step, 0, len(values) - 1).astype(np.int32)
+    todo = np.arange(1, len(values) - 1)
+    while len(todo):
+        todo = todo[values[at[todo]] >= values[todo]]
+        at[todo] = at[at[todo]]
+    return at
 
 
 def _ahead(values: np.ndarray, by: int) -> np.ndarray:
     """Values ``by`` positions further on, 0 past the end."""
     out = np.zeros_like(values)
-    out[: len(values) - by] = values[by:]
+    out[: max(len(values) - by, 0)] = values[by:]
     return out

@@ -2,9 +2,9 @@
 
 A window is a run of consecutive words.  Each window is routed by the smallest
 hash among its shorter word sequences, so equal windows meet in the same shard
-wherever they come from.  A shard holds the stretches of text sent to it in a
-compressed FM-index; the same stretches are streamed backwards through it to find
-the earliest document of every window.  Only sequences that occur in more than one
+wherever they come from.  In a shard, stretches of earlier documents are stored in an
+FM-index and those of later documents are streamed backwards through it, which tells
+how long each of their words' matches are and the earliest document that has them.  Only sequences that occur in more than one
 document are routed at all, which a filter of fixed size decides.  Where a sequence
 has more surroundings than one index takes, as a quote or footer in very many
 documents, its windows are compared one by one by a hash of the whole window, which
@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftlog.llm.batches import Words, encoded, map_batches, text_slices, window_hashes
-from liftlog.llm.fm_index import WindowIndex
+from liftlog.llm.fm_index import PassageIndex
 from liftlog.llm.storage import set_aside
 
 WINDOW_WORDS = 50
@@ -169,27 +170,60 @@ def _repeats(keyed: DataFrame, window: int, index_words: int) -> DataFrame:
     return found.unionByName(_crowded_repeats(keyed, window, crowded)) if crowded.any() else found
 
 
+def _within(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    return np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+
+
+def _earliest(symbols: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, least: np.ndarray, window: int) -> np.ndarray:
+    """For every word of the stretches, the least document with the window that starts there, as far as it is before the stretch's own ``least``.
+
+    The stretches of an anchor are numbered by document.  For each binary digit, those
+    with a 0 are stored and those with a 1 streamed, so a stretch has met every earlier
+    one of its anchor once all digits are done.
+    """
+    begin = np.cumsum(lengths) - lengths
+    earliest = np.repeat(least, lengths)
+    order = np.lexsort((least, anchors))
+    first = np.flatnonzero(np.append(True, anchors[order][1:] != anchors[order][:-1]))
+    sizes = np.diff(np.append(first, len(order)))
+    number, together = np.empty_like(order), np.empty_like(order)
+    number[order] = np.arange(len(order)) - np.repeat(first, sizes)
+    together[order] = np.repeat(sizes, sizes)
+    for digit in range(int(sizes.max() - 1).bit_length()):
+        later = (number >> digit) & 1 == 1
+        stored, streamed = np.flatnonzero(~later & (together > 1 << digit)), np.flatnonzero(later)
+        index = PassageIndex(symbols[_within(begin[stored], lengths[stored])], lengths[stored], least[stored], window, int(symbols.max()))
+        at = _within(begin[streamed], lengths[streamed])
+        matched, owner = index.matches(symbols[at], lengths[streamed])
+        long = matched >= window
+        earliest[at[long]] = np.minimum(earliest[at[long]], owner[long])
+    return earliest
+
+
 def _search(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
-    """Build one index over the distinct stretches and stream them through it."""
+    """Find the windows of whole anchors' stretches that an earlier document has."""
     table = pa.Table.from_batches(parts)
     stretches: dict[bytes, int] = {}
     number = np.array([stretches.setdefault(w, len(stretches)) for w in table.column("words").to_pylist()], dtype=np.int64)
     lengths = np.fromiter((len(w) // 8 for w in stretches), dtype=np.int64, count=len(stretches))
+    anchors = np.empty(len(stretches), dtype=np.int64)
+    anchors[number] = table.column("anchor").to_numpy()
     lists = table.column("owners").combine_chunks()
     each = np.repeat(number, np.diff(lists.offsets.to_numpy()))
     owners = lists.flatten()
     document, doc_id, first = (owners.field(c).to_numpy() for c in ("document", "doc_id", "first"))
     least = np.full(len(stretches), _LAST)
     np.minimum.at(least, each, doc_id)
-    index = WindowIndex(np.frombuffer(b"".join(stretches), dtype=np.uint64), lengths, least, window)
-    earliest = index.first_owners()
+    codes, _ = pd.factorize(np.frombuffer(b"".join(stretches), dtype=np.uint64))
+    earliest = _earliest(codes + 1, lengths, anchors, least, window)
 
     # Every owner loses the windows that a smaller doc_id has.
     windows = lengths - window + 1
-    begin = index.ends - lengths
+    begin = np.cumsum(lengths) - lengths
     count = windows[each]
     owner = np.repeat(np.arange(len(each)), count)
-    offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    offset = _within(np.zeros_like(count), count)
     gone = earliest[begin[each[owner]] + offset] < doc_id[owner]
     owner, offset = owner[gone], offset[gone]
     fresh = np.ones(len(owner), dtype=bool)

@@ -24,6 +24,7 @@ from liftlog.llm import (
     toxicity,
     weighted_minhash,
 )
+from liftlog.llm.fm_index import PassageIndex
 from liftlog.llm.linear_svm import probability
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
@@ -156,6 +157,49 @@ def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_index_gives_matching_statistics_of_other_sequences():
+    rng = np.random.default_rng(4)
+    for size, letters in ((1, 2), (3, 3), (5, 2), (8, 4)):
+        draw = lambda n: [rng.integers(1, letters + 1, rng.integers(1, 30)) for _ in range(n)]
+        stored, streamed = draw(12), draw(9) + [np.array([letters + 1, 1, 1])]
+        owners = rng.integers(0, 50, len(stored))
+        index = PassageIndex(np.concatenate(stored), np.array([*map(len, stored)]), owners, size, letters + 1)
+        length, owner = index.matches(np.concatenate(streamed), np.array([*map(len, streamed)]))
+        having = {}
+        for s, o in zip(stored, owners.tolist(), strict=True):
+            for i in range(len(s)):
+                for n in range(1, size + 1):
+                    key = tuple(s[i : i + n].tolist())
+                    having[key] = min(having.get(key, o), o)
+        at = 0
+        for s in streamed:
+            for i in range(len(s)):
+                want = max((n for n in range(1, min(size, len(s) - i) + 1) if tuple(s[i : i + n].tolist()) in having), default=0)
+                assert length[at] == want
+                assert owner[at] == (having[tuple(s[i : i + size].tolist())] if want == size else np.iinfo(np.int64).max)
+                at += 1
+
+
+def test_earliest_window_among_many_near_copies():
+    """Made-up near copies of one passage, a few words changed in each."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(1, 200, 60)
+    copies = []
+    for _ in range(37):
+        copy = base[: rng.integers(20, 61)].copy()
+        copy[rng.integers(0, len(copy), 2)] = rng.integers(1, 200, 2)
+        copies.append(copy)
+    least = rng.permutation(len(copies))
+    lengths = np.array([*map(len, copies)])
+    found = substring_dedup._earliest(np.concatenate(copies), lengths, np.zeros(len(copies), dtype=np.int64), least, 10)
+    at = 0
+    for c, own in zip(copies, least, strict=True):
+        for i in range(len(c) - 9):
+            same = [o for d, o in zip(copies, least, strict=True) if any((d[k : k + 10] == c[i : i + 10]).all() for k in range(len(d) - 9))]
+            assert found[at + i] == min(same)
+        at += len(c)
+
+
 def test_a_quote_in_most_documents_fills_no_index(spark):
     """Made-up documents around one quote: no anchor brings more than an index takes, and repeated windows still go."""
     quote = " ".join(f"q{i}" for i in range(30))
