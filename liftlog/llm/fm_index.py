@@ -45,7 +45,7 @@ class PassageIndex:
         self.size = size
         # Each sequence is followed by the symbol 0, which no streamed sequence contains.
         ends = np.cumsum(lengths + 1) - 1
-        text = np.zeros(int(ends[-1]) + 1, dtype=np.int64)
+        text = np.zeros(int(ends[-1]) + 1, dtype=np.int32)
         inside = np.ones(len(text), dtype=bool)
         inside[ends] = False
         text[inside] = symbols
@@ -119,18 +119,18 @@ def _sorted_suffixes(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
     ranks, reach = [text], 1
     while reach <= size:
         rank = ranks[-1]
-        key = rank * (int(rank.max()) + 1) + _ahead(rank, reach)
-        order = np.argsort(key, kind="stable")
+        key = rank.astype(np.int64) * (int(rank.max()) + 1) + _ahead(rank, reach)
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty_like(text)
         rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
         ranks.append(rank)
         reach *= 2
-    same = np.zeros(len(text) - 1, dtype=np.int64)
+    same = np.zeros(len(text) - 1, dtype=np.int32)
     last = len(text) - 1
     for rank in reversed(ranks):
         equal = rank[np.minimum(order[:-1] + same, last)] == rank[np.minimum(order[1:] + same, last)]
-        same += equal * reach
+        same[equal] += reach
         reach //= 2
     return order, np.concatenate([[-1], np.minimum(same, size), [-1]]).astype(np.int32)
 

@@ -4,7 +4,7 @@ A window is a run of consecutive words.  Each window is routed by the smallest
 hash among its shorter word sequences, so equal windows meet in the same shard
 wherever they come from.  In a shard, stretches of earlier documents are stored in an
 FM-index and those of later documents are streamed backwards through it, which tells
-how long each of their words' matches are and the earliest document that has them.  Only sequences that occur in more than one
+how long the match at each of their words is and which earlier document has it.  Only sequences that occur in more than one
 document are routed at all, which a filter of fixed size decides.  Where a sequence
 has more surroundings than one index takes, as a quote or footer in very many
 documents, its windows are compared one by one by a hash of the whole window, which
@@ -165,6 +165,7 @@ def _repeats(keyed: DataFrame, window: int, index_words: int) -> DataFrame:
                 size += part.column("words").nbytes // 8
         if held:
             yield _search(held, window)
+        pa.default_memory_pool().release_unused()
 
     found = shards.mapInArrow(search, "document long, doc_id long, first long, end long")
     return found.unionByName(_crowded_repeats(keyed, window, crowded)) if crowded.any() else found
@@ -175,30 +176,38 @@ def _within(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
 
 
-def _earliest(symbols: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, least: np.ndarray, window: int) -> np.ndarray:
-    """For every word of the stretches, the least document with the window that starts there, as far as it is before the stretch's own ``least``.
+def _earlier(symbols: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, least: np.ndarray, window: int) -> np.ndarray:
+    """For every word of the stretches, a document before the stretch's own ``least`` with the window that starts there, else ``least``.
 
     The stretches of an anchor are numbered by document.  For each binary digit, those
     with a 0 are stored and those with a 1 streamed, so a stretch has met every earlier
-    one of its anchor once all digits are done.
+    one of its anchor once all digits are done.  A stretch whose windows are all found
+    drops out: the first document with a window never does.
     """
-    begin = np.cumsum(lengths) - lengths
-    earliest = np.repeat(least, lengths)
+    begin, windows = np.cumsum(lengths) - lengths, lengths - window + 1
+    earlier = np.repeat(least, lengths)
     order = np.lexsort((least, anchors))
     first = np.flatnonzero(np.append(True, anchors[order][1:] != anchors[order][:-1]))
     sizes = np.diff(np.append(first, len(order)))
     number, together = np.empty_like(order), np.empty_like(order)
     number[order] = np.arange(len(order)) - np.repeat(first, sizes)
     together[order] = np.repeat(sizes, sizes)
+    open_ = np.ones(len(order), dtype=bool)
     for digit in range(int(sizes.max() - 1).bit_length()):
         later = (number >> digit) & 1 == 1
-        stored, streamed = np.flatnonzero(~later & (together > 1 << digit)), np.flatnonzero(later)
-        index = PassageIndex(symbols[_within(begin[stored], lengths[stored])], lengths[stored], least[stored], window, int(symbols.max()))
+        stored, streamed = np.flatnonzero(open_ & ~later & (together > 1 << digit)), np.flatnonzero(open_ & later)
+        if not len(streamed):
+            continue
+        codes, _ = pd.factorize(symbols[_within(begin[np.append(stored, streamed)], lengths[np.append(stored, streamed)])])
+        held = int(lengths[stored].sum())
+        index = PassageIndex(codes[:held] + 1, lengths[stored], least[stored], window, int(codes.max()) + 1)
         at = _within(begin[streamed], lengths[streamed])
-        matched, owner = index.matches(symbols[at], lengths[streamed])
+        matched, owner = index.matches(codes[held:] + 1, lengths[streamed])
         long = matched >= window
-        earliest[at[long]] = np.minimum(earliest[at[long]], owner[long])
-    return earliest
+        earlier[at[long]] = np.minimum(earlier[at[long]], owner[long])
+        found = np.add.reduceat(earlier[at] < np.repeat(least[streamed], lengths[streamed]), np.cumsum(lengths[streamed]) - lengths[streamed], dtype=np.int64)
+        open_[streamed] = found < windows[streamed]
+    return earlier
 
 
 def _search(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
@@ -215,29 +224,23 @@ def _search(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
     document, doc_id, first = (owners.field(c).to_numpy() for c in ("document", "doc_id", "first"))
     least = np.full(len(stretches), _LAST)
     np.minimum.at(least, each, doc_id)
-    codes, _ = pd.factorize(np.frombuffer(b"".join(stretches), dtype=np.uint64))
-    earliest = _earliest(codes + 1, lengths, anchors, least, window)
+    earlier = _earlier(np.frombuffer(b"".join(stretches), dtype=np.uint64), lengths, anchors, least, window)
 
-    # Every owner loses the windows that a smaller doc_id has.
-    windows = lengths - window + 1
+    # Later owners of a stretch lose all of it, the first ones what is found in other stretches.
     begin = np.cumsum(lengths) - lengths
-    count = windows[each]
-    owner = np.repeat(np.arange(len(each)), count)
-    offset = _within(np.zeros_like(count), count)
-    gone = earliest[begin[each[owner]] + offset] < doc_id[owner]
+    copied = np.flatnonzero(doc_id > least[each])
+    own = np.flatnonzero((doc_id == least[each]) & np.logical_or.reduceat(earlier < np.repeat(least, lengths), begin)[each])
+    count = lengths[each[own]] - window + 1
+    owner, offset = np.repeat(own, count), _within(np.zeros_like(count), count)
+    gone = earlier[begin[each[owner]] + offset] < doc_id[owner]
     owner, offset = owner[gone], offset[gone]
     fresh = np.ones(len(owner), dtype=bool)
     fresh[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
     a = np.flatnonzero(fresh)
     b = np.append(a[1:], len(owner)) - 1 if len(a) else a
-    return pa.RecordBatch.from_pydict(
-        {
-            "document": pa.array(document[owner[a]]),
-            "doc_id": pa.array(doc_id[owner[a]]),
-            "first": pa.array(first[owner[a]] + offset[a]),
-            "end": pa.array(first[owner[a]] + offset[b] + window),
-        }
-    )
+    of = np.append(copied, owner[a])
+    start, end = (np.append(x, y) for x, y in ((np.zeros_like(copied), offset[a]), (lengths[each[copied]], offset[b] + window)))
+    return pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in {"document": document[of], "doc_id": doc_id[of], "first": first[of] + start, "end": first[of] + end}.items()})
 
 
 def _remove(batches):

@@ -180,7 +180,7 @@ def test_index_gives_matching_statistics_of_other_sequences():
                 at += 1
 
 
-def test_earliest_window_among_many_near_copies():
+def test_earlier_windows_among_many_near_copies():
     """Made-up near copies of one passage, a few words changed in each."""
     rng = np.random.default_rng(5)
     base = rng.integers(1, 200, 60)
@@ -191,12 +191,12 @@ def test_earliest_window_among_many_near_copies():
         copies.append(copy)
     least = rng.permutation(len(copies))
     lengths = np.array([*map(len, copies)])
-    found = substring_dedup._earliest(np.concatenate(copies), lengths, np.zeros(len(copies), dtype=np.int64), least, 10)
+    found = substring_dedup._earlier(np.concatenate(copies), lengths, np.zeros(len(copies), dtype=np.int64), least, 10)
     at = 0
     for c, own in zip(copies, least, strict=True):
         for i in range(len(c) - 9):
             same = [o for d, o in zip(copies, least, strict=True) if any((d[k : k + 10] == c[i : i + 10]).all() for k in range(len(d) - 9))]
-            assert found[at + i] == min(same)
+            assert found[at + i] in same and (found[at + i] < own) == (min(same) < own)
         at += len(c)
 
 
