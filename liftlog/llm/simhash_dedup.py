@@ -1,8 +1,9 @@
 """Near-duplicate groups by SimHash, with pivot distance tables.
 
-Texts with few differing fingerprint bits are linked.  Fingerprints meet where
-two of six bit blocks are equal, which every pair within four bits satisfies.
-There, a table of Hamming distances to reference fingerprints (pivots) discards
+Texts with few differing fingerprint bits are linked.  Fingerprints are cut into
+blocks of bits, and meet where all blocks but four are equal, which every pair within
+four bits satisfies.  More fingerprints get more blocks: six make keys of 21 bits, seven
+of 27 and eight of 32, so that few unlike ones meet at any size.  There, a table of Hamming distances to reference fingerprints (pivots) discards
 most pairs: by the triangle inequality no coordinate of a linked pair differs by
 more than the bit limit.  The rest is verified bit by bit.
 """
@@ -24,8 +25,9 @@ from liftlog.operators.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-# First and last bit of each block; two of six stay equal when four bits differ.
-BLOCKS = ((0, 11), (11, 22), (22, 33), (33, 44), (44, 54), (54, 64))
+# Fewest and most blocks that a fingerprint is cut into, and how many unlike fingerprints may share a key on average.
+BLOCKS = (6, 8)
+KEY_ROWS = 64
 # Larger groups are split into tiles that are compared pairwise by different tasks.
 TILE_ROWS = 4_096
 PIVOTS = np.random.default_rng(9).integers(0, 1 << 64, 16, dtype=np.uint64)
@@ -90,14 +92,21 @@ def _spanning_links(cell: np.ndarray, prints: np.ndarray, max_bits: int) -> tupl
     return prints[a], prints[b]
 
 
+def key_masks(count: int) -> list[int]:
+    """The bits (as signed numbers) that make the keys of ``count`` fingerprints; any two within ``MAX_BITS`` agree on one of them."""
+    fewest, most = BLOCKS
+    n = next((n for n in range(fewest, most) if count <= KEY_ROWS << 64 * (n - MAX_BITS) // n), most)
+    ends = [64 * i // n for i in range(n + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(ends, ends[1:], strict=False)]
+    return [int(np.uint64(sum(chosen)).astype(np.int64)) for chosen in combinations(blocks, n - MAX_BITS)]
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (src, dst) that connect all distinct fingerprints within ``max_bits`` of each other, directly or in steps."""
-    tables = [
-        F.struct(F.lit(i).alias("table"), *[_bits(*BLOCKS[b]).alias(n) for b, n in zip(pair, ("x", "y"), strict=True)])
-        for i, pair in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
-    placed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*tables)).alias("at"))
-    placed = placed.select("fingerprint", F.expr("shiftleft(cast(at.table as bigint), 32) + shiftleft(cast(at.x as bigint), 16) + at.y").alias("cell"))
+    distinct = prints.select("fingerprint").distinct()
+    count = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    tables = [F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits")) for i, mask in enumerate(key_masks(count))]
+    placed = distinct.select("fingerprint", F.explode(F.array(*tables)).alias("at")).select("fingerprint", F.xxhash64("at.table", "at.bits").alias("cell"))
     crowded = placed.groupBy("cell").count().where(F.col("count") > TILE_ROWS).select(
         "cell", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("tiles")
     )
@@ -130,10 +139,6 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return dealt.repartition("cell").sortWithinPartitions("cell", "distance").mapInArrow(run, "src long, dst long")
 
 
-def _bits(first: int, end: int):
-    return F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << (end - first)) - 1))
-
-
 def _grouped(docs: DataFrame, size: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
     """The stored documents, numbered, and for each fingerprint its group's ``component_id`` and the row that stands for it."""
     if not 0 <= max_bits <= MAX_BITS:

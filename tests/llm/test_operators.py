@@ -231,6 +231,16 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, nothing):
     assert simhash_dedup.drop_near_duplicates(nothing).count() == 0
 
 
+def test_keys_grow_with_the_number_of_fingerprints_and_miss_no_pair():
+    rng = np.random.default_rng(6)
+    for count, bits in ((0, 20), (10**6, 20), (10**9, 26), (10**12, 32)):
+        masks = np.array(simhash_dedup.key_masks(count), dtype=np.int64).view(np.uint64)
+        assert np.bitwise_count(masks).min() >= bits
+        for _ in range(2_000):
+            changed = np.uint64(sum(1 << int(b) for b in rng.choice(64, 4, replace=False)))
+            assert (masks & changed == 0).any()
+
+
 def test_simhash_bits_follow_the_majority_of_shingles():
     shingles = [b"a b c d", b"b c d e", b"c d e f"]
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
