@@ -1,6 +1,7 @@
 """Served records and stored marts keep their order, whatever an athlete's share of the rows."""
 
 import glob
+import gzip
 import json
 from collections import defaultdict
 
@@ -59,7 +60,7 @@ def test_json_files_hold_records_in_serving_order(spark, sf0001, published, endp
     (folder,) = glob.glob(f"{root}/dashboard-*/{endpoint}")
     by_athlete = defaultdict(list)
     for part in sorted(glob.glob(f"{folder}/part-*")):
-        for line in open(part, encoding="utf-8"):
+        for line in gzip.open(part, "rt", encoding="utf-8"):
             record = json.loads(line)
             by_athlete[record["athlete_id"]].append(record)
     assert sum(map(len, by_athlete.values())) == sum(r["endpoint"] == endpoint for r in published) > 0
