@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators.ordering import in_ranges, with_positions
+from liftlog.operators.series import SERIES_KEYS
+from liftlog.plans import marts
 from liftlog.plans.export import order_columns
 from liftlog.sources.json_export import write_json_records
 from liftlog.sources.store import TableStore
@@ -22,9 +25,25 @@ MART_ORDER = {
 ENDPOINTS = {"weight": "weight_trend", "sessions": "session_report", "progress": "progress_report", "log": "set_log"}
 
 
+def _order(name: str) -> list[Column]:
+    return [F.asc_nulls_first(c) for c in MART_ORDER[name]]
+
+
 def ordered_mart(name: str, mart: DataFrame) -> DataFrame:
     """A mart sorted for reading one athlete: files hold ranges of athletes, so a filter on one skips most of them."""
-    return in_ranges(mart, "athlete_id", [F.asc_nulls_first(c) for c in MART_ORDER[name]])
+    return in_ranges(mart, "athlete_id", _order(name))
+
+
+def ordered_sessions(staged: DataFrame) -> DataFrame:
+    """The session mart in reading order.  The sets are dealt to ranges of sessions, which then stay where they are."""
+    dealt = staged.repartitionByRange(F.asc("athlete_id"), *_order("fct_workout_session"))
+    return marts.fct_workout_session(dealt).sortWithinPartitions(F.asc("athlete_id"), *_order("fct_workout_session"))
+
+
+def ordered_records(sessions: DataFrame) -> DataFrame:
+    """The PR tracker in reading order.  Ranges hold whole series, so their windows need no further shuffle."""
+    dealt = sessions.repartitionByRange(*[F.asc_nulls_first(c) for c in SERIES_KEYS])
+    return marts.fct_pr_tracker(dealt).sortWithinPartitions(F.asc("athlete_id"), *_order("fct_pr_tracker"))
 
 
 def publish(spark: SparkSession, store: TableStore, reports: dict[str, DataFrame]) -> DataFrame:
@@ -38,14 +57,20 @@ def publish(spark: SparkSession, store: TableStore, reports: dict[str, DataFrame
     served = []
     for endpoint, report in ENDPOINTS.items():
         rows = reports[report]
-        if "position" not in rows.columns:
+        kept = []
+        if "position" in rows.columns:
+            rows = in_ranges(rows, "athlete_id", [F.asc("position")])
+        else:
 
-            def save(df: DataFrame, name: str = f"served_{endpoint}") -> DataFrame:
-                store.write(name, df)
-                return store.read(name)
+            def keep(df: DataFrame, kept: list = kept) -> DataFrame:
+                kept.append(df.persist(StorageLevel.DISK_ONLY))
+                return kept[0]
 
-            rows = with_positions(rows, "athlete_id", order_columns(report), save)
-        write_json_records(in_ranges(rows, "athlete_id", [F.asc("position")]), f"{run}/{endpoint}")
+            # Sorted once: the rows are written from the ranges in which they were numbered.
+            rows = with_positions(rows, "athlete_id", order_columns(report), keep)
+        write_json_records(rows, f"{run}/{endpoint}")
+        for df in kept:
+            df.unpersist()
         written = spark.read.schema(rows.schema).json(f"{run}/{endpoint}")
         date = "last_progress_date" if endpoint == "progress" else "date"
         columns = {"day_type": "string", "exercise": "string", "side": "string", "set_number": "int"}
