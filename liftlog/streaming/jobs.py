@@ -7,21 +7,19 @@ query resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from liftlog.functions.dates import utc_date
+from liftlog.operators import series
+from liftlog.operators.groups import distinct_keys, keep_groups
 from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import marts, staging
 from liftlog.plans.marts import SESSION_KEYS
 from liftlog.plans.uploads import CHECK_COLUMNS, loaded_rows, typed_records, upload_checks
 from liftlog.schemas import WORKOUT_SETS
+from liftlog.sources import buckets
 from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.streaming import changelog
 
@@ -153,47 +151,48 @@ ALERT_COLUMNS = (
 )
 
 
-# A series in state: date, day type and heaviest weight (in cents) of each session, in session order.
-_SERIES_STATE = "dates array<date>, day_types array<string>, cents array<long>"
-_ALERT_ROWS = (
-    "athlete_id long, logged_date date, exercise string, side string, max_weight_lbs decimal(6,2), "
-    "prev_best_weight_lbs decimal(6,2), weight_pr_increase_lbs decimal(7,2), is_marker boolean"
+# The heaviest weight that a batch brought for each session, in the hash bucket of its series.
+_SESSION_LOG = (
+    "athlete_id long, logged_date date, day_type string, exercise string, side string, max_weight_lbs decimal(6,2), batch_id long, bucket int"
 )
 
 
-def _update_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add arriving sets to a series' sessions and give all its alerts anew, after a marker row."""
-    sessions = {(date, day_type): cents for date, day_type, cents in zip(*state.get, strict=True)} if state.exists else {}
-    for batch in batches:
-        for date, day_type, weight in zip(batch["logged_date"], batch["day_type"], batch["weight_lbs"], strict=True):
-            session = (date, None if pd.isna(day_type) else day_type)
-            cents = None if pd.isna(weight) else int(weight * 100)
-            known = sessions.get(session)
-            sessions[session] = known if cents is None else cents if known is None else max(known, cents)
-    in_order = sorted(sessions.items(), key=lambda s: (s[0][0], s[0][1] is None, s[0][1]))
-    state.update(([d for (d, _), _ in in_order], [t for (_, t), _ in in_order], [c for _, c in in_order]))
-    athlete, exercise, side = key
-    rows = [(athlete, None, exercise, side, None, None, None, True)]
-    best = None
-    for (date, _), cents in in_order:
-        if cents is not None:
-            if best is not None and cents > best:
-                rows.append((athlete, date, exercise, side, *(Decimal(c).scaleb(-2) for c in (cents, best, cents - best)), False))
-            best = cents if best is None else max(best, cents)
-    yield pd.DataFrame(rows, columns=[*ALERT_COLUMNS[:7], "is_marker"], dtype=object)
+def _series_alerts(sessions: DataFrame) -> DataFrame:
+    """The alerts of each series (PRs beyond a first session), and a marker row for the series itself."""
+    weight, best = F.col("max_weight_lbs"), F.col("prev_best_weight_lbs")
+    known = sessions.select(
+        "*",
+        series.previous_best("max_weight_lbs").alias("prev_best_weight_lbs"),
+        (F.row_number().over(series.series_order()) == 1).alias("is_marker"),
+    ).where(F.col("is_marker") | (weight > best))
+    # A first session is never an alert, so its row serves as the marker.
+    increase = (weight - best).cast("decimal(7,2)").alias("weight_pr_increase_lbs")
+    return known.select(*ALERT_COLUMNS[:-1], increase, "is_marker")
 
 
 def start_pr_alerts(arrivals: DataFrame, folder: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Keep each series' sessions in state and log the alerts of every series that a batch touches.
+    """Log each batch's sessions, and the alerts of every series that the batch touches.
 
-    A batch writes a marker and the current alerts (PRs beyond a first session) of
-    its series, so alerts withdrawn by a late row disappear when the series' latest
-    batch is read.  Nothing stored earlier is read again.  A series has one session a
-    day and day type at most, which bounds its state.
+    A batch writes a marker and the current alerts of its series, so alerts withdrawn
+    by a late row disappear when the series' latest batch is read.  Sessions are kept
+    in hash buckets of their series: a batch reads earlier sessions only from the
+    buckets that it touches, and a replayed batch writes the same rows again.
     """
-    sets = staging.stg_workout_log(arrivals).select(*SERIES_KEYS, "logged_date", "day_type", "weight_lbs")
-    alerts = sets.groupBy(*SERIES_KEYS).applyInPandasWithState(_update_series, _ALERT_ROWS, _SERIES_STATE, "update", "NoTimeout")
-    return _start(alerts, checkpoint, trigger, "update", _changelog_sink(f"{folder}/alerts"))
+    log = f"{folder}/sessions"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrived = staging.stg_workout_log(batch).groupBy(*SESSION_KEYS).agg(F.max("weight_lbs").alias("max_weight_lbs"))
+        buckets.write_buckets(arrived, f"{log}/batch_id={batch_id}", SERIES_KEYS)
+        stored = batch.sparkSession.read.schema(_SESSION_LOG).parquet(log)
+        sessions = stored.where(F.col("batch_id") == batch_id)
+        if batch_id > 0:
+            touched = [r["bucket"] for r in sessions.select("bucket").distinct().collect()]
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+            whole = keep_groups(earlier, distinct_keys(sessions, SERIES_KEYS), SERIES_KEYS).unionByName(sessions)
+            sessions = whole.groupBy(*SESSION_KEYS).agg(F.max("max_weight_lbs").alias("max_weight_lbs"))
+        changelog.write_batch(_series_alerts(sessions), f"{folder}/alerts", batch_id)
+
+    return _start(arrivals, checkpoint, trigger, "append", sink)
 
 
 def read_pr_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """Streaming jobs give the same rows as their batch counterparts, in any arrival order and across a restart."""
 
+import datetime as dt
+import glob
 import os
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftlog import jobs
+from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import marts, staging
 from liftlog.plans.uploads import apply_uploads
 from liftlog.schemas import UPLOADS, WEIGH_INS, WORKOUT_SETS
-from liftlog.sources import tables
+from liftlog.sources import buckets, tables
 from liftlog.streaming import jobs as stream_jobs
 from liftlog.streaming import table_jobs
 from tests.compare import spark_rows
@@ -91,6 +96,27 @@ def test_streams_equal_batch_results_after_each_restart(spark, sf0001, tmp_path,
         assert results[0] - results[1], "older sessions should withdraw some alerts"
 
 
+def test_pr_alerts_read_only_the_touched_buckets_of_earlier_sessions(spark, tmp_path):
+    feed, out, progress = (str(tmp_path / n) for n in ("feed", "out", "progress"))
+
+    def deliver(sets):
+        rows = [(a, dt.date(2026, 1, day), "pull", "row", None, 1, Decimal(w), 6, dt.datetime(2026, 2, 1)) for a, day, w in sets]
+        spark.createDataFrame(rows, WORKOUT_SETS).write.mode("append").parquet(feed)
+        source = spark.readStream.schema(WORKOUT_SETS).parquet(feed)
+        stream_jobs.start_pr_alerts(source, out, progress, {"availableNow": True}).awaitTermination()
+        return {(r["athlete_id"], r["logged_date"].day, int(r["weight_pr_increase_lbs"])) for r in stream_jobs.read_pr_alerts(spark, out).collect()}
+
+    assert deliver([(1, 5, 100), (1, 9, 110), (2, 5, 50), (2, 9, 70)]) == {(1, 9, 10), (2, 9, 20)}
+    row = spark.createDataFrame([(2, "row", None)], "athlete_id long, exercise string, side string")
+    other = row.select(buckets.bucket_of(SERIES_KEYS)).first()[0]
+    files = glob.glob(f"{out}/sessions/batch_id=0/bucket={other}/*.parquet")
+    assert files
+    for f in files:  # Made unreadable for the test.
+        Path(f).write_bytes(b"not a table")
+        Path(f).with_name(f".{Path(f).name}.crc").unlink(missing_ok=True)
+    assert deliver([(1, 7, 120)]) == {(1, 7, 20), (2, 9, 20)}
+
+
 def test_upload_ingest_equals_the_batch_load(spark, sf0001, tmp_path):
     uploads, raw = tables.uploads(spark, sf0001), tables.workout_sets(spark, sf0001)
     feed, out, progress = (str(tmp_path / n) for n in ("feed", "out", "progress"))
