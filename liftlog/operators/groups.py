@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
+# Groups in parts: the condition on the keys that all groups of a part meet, and no other's, and the groups.
+Parts = Sequence[tuple[Column, DataFrame]]
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,6 +36,12 @@ def drop_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(g, cond, "left_anti")
 
 
-def replace_groups(stored: DataFrame, fresh: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with every group listed in ``groups`` replaced by the rows of ``fresh``."""
-    return drop_groups(stored, groups, keys).unionByName(fresh.select(*stored.columns))
+def keep_parts(df: DataFrame, parts: Parts, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key appears in one of ``parts``; each part is joined by itself, so that a small one is broadcast."""
+    return reduce(DataFrame.unionByName, [keep_groups(df.where(here), groups, keys) for here, groups in parts])
+
+
+def replace_parts(stored: DataFrame, fresh: DataFrame, parts: Parts, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with every group listed in ``parts`` replaced by the rows of ``fresh``."""
+    others = [drop_groups(stored.where(here), groups, keys) for here, groups in parts]
+    return reduce(DataFrame.unionByName, [*others, fresh.select(*stored.columns)])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.operators.groups import keep_groups, replace_groups
+from liftlog.operators.groups import Parts, keep_parts, replace_parts
 
 BUCKETS = 256
 
@@ -33,7 +33,7 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_groups(
-    spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, group_keys: Sequence[str], keys: Sequence[str], buckets: int = BUCKETS
+    spark: SparkSession, path: str, fresh: DataFrame, touched: Parts, group_keys: Sequence[str], keys: Sequence[str], buckets: int = BUCKETS
 ) -> list[int]:
     """Replace the ``touched`` groups of the table at ``path`` by the rows of ``fresh``; returns the buckets written.
 
@@ -41,17 +41,17 @@ def merge_groups(
     rows are already as they should be do not count, so merging twice writes nothing
     the second time.  ``fresh`` is read several times and should be a stored table.
     """
-    places = [r["bucket"] for r in touched.select(bucket_of(keys, buckets)).distinct().collect()]
+    place = bucket_of(keys, buckets)
+    places = sorted({r["bucket"] for _, groups in touched for r in groups.select(place).distinct().collect()})
     stored = spark.read.parquet(path).where(F.col("bucket").isin(places)).drop("bucket")
     columns = stored.columns
     rows = F.xxhash64(*columns).cast("decimal(38,0)")
-    new = fresh.select(*group_keys, F.lit(1).alias("sign"), rows.alias("rows"))
-    old = keep_groups(stored, touched, group_keys).select(*group_keys, F.lit(-1).alias("sign"), (-rows).alias("rows"))
-    balance = new.unionByName(old).groupBy(*group_keys).agg(F.sum("sign").alias("sign"), F.sum("rows").alias("rows"))
-    differ = balance.where((F.col("sign") != 0) | (F.col("rows") != 0))
-    changed = sorted(r["bucket"] for r in differ.select(bucket_of(keys, buckets)).distinct().collect())
+    new = fresh.select(place, F.lit(1).alias("sign"), rows.alias("rows"))
+    # Hashed before the join, which then moves no more than keys and hashes.
+    old = keep_parts(stored.select(*group_keys, (-rows).alias("rows")), touched, group_keys).select(place, F.lit(-1).alias("sign"), "rows")
+    balance = new.unionByName(old).groupBy("bucket").agg(F.sum("sign").alias("sign"), F.sum("rows").alias("rows"))
+    changed = sorted(r["bucket"] for r in balance.where((F.col("sign") != 0) | (F.col("rows") != 0)).collect())
     if changed:
-        here = bucket_of(keys, buckets).isin(changed)
-        merged = replace_groups(spark.read.parquet(path).where(F.col("bucket").isin(changed)).select(*columns), fresh.where(here), touched, group_keys)
-        write_buckets(merged, path, keys, buckets)
+        table = spark.read.parquet(path).where(F.col("bucket").isin(changed)).select(*columns)
+        write_buckets(replace_parts(table, fresh.where(place.isin(changed)), touched, group_keys), path, keys, buckets)
     return changed

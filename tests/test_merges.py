@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlog import jobs
+from liftlog.operators.groups import keep_groups
 from liftlog.operators.series import SERIES_KEYS
 from liftlog.plans import incremental, marts, refresh, staging
+from liftlog.plans.marts import SESSION_KEYS
 from liftlog.plans.uploads import apply_uploads, typed_records
 from liftlog.schemas import RAW_SCHEMAS
 from liftlog.sources import buckets, tables
 from liftlog.sources.csv_uploads import parse_uploads
 from liftlog.sources.store import TableStore
 from tests.compare import spark_rows
+from tests.test_semantics import D, sets
 
 
 def test_session_merge_equals_full_rebuild(spark, sf0001):
@@ -93,6 +96,27 @@ def test_session_merge_leaves_other_buckets_and_repeats_nothing(spark, few_serie
     assert incremental.merge_sessions(store, path, staged, newer) == [] and _files(path) == new
 
 
+def test_sessions_older_than_most_new_rows_are_not_shuffled(spark, tmp_path):
+    old = [(a, D(2025, 6, 2), "push", "press", None, 1, 100, 6) for a in range(300)]
+    new = [(a, D(2026, 1, 5), "push", "press", None, 1, 110, 6) for a in range(3000)] + [(7, D(2025, 6, 2), "push", "press", None, 2, 120, 5)]
+    staged, before, newer = (staging.stg_workout_log(sets(spark, rows)) for rows in (old + new, old, new))
+    store, path = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "table")
+    buckets.write_buckets(marts.fct_workout_session(before), path, SERIES_KEYS)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")  # too little for all touched sessions
+    try:
+        parts = incremental.touched_sessions(store, newer)
+        plans = [keep_groups(buckets.read_buckets(spark, path).where(here), groups, SESSION_KEYS)._jdf.queryExecution().toString() for here, groups in parts]
+        assert ["BroadcastHashJoin" in p for p in plans] == [True, False] and "hashpartitioning" not in plans[0]
+        assert len(incremental.merge_sessions(store, path, staged, newer)) > 1
+    finally:
+        spark.conf.set(limit, usual)
+    full = marts.fct_workout_session(staged)
+    assert spark_rows(buckets.read_buckets(spark, path), full.columns) == spark_rows(full, full.columns)
+    assert incremental.merge_sessions(store, path, staged, newer) == [] == incremental.merge_sessions(store, path, staged, newer.limit(0))
+
+
 def test_pr_merge_leaves_other_buckets_and_a_stopped_merge_leaves_all(spark, few_series):
     staged, before, newer, store, path = few_series
     buckets.write_buckets(marts.fct_pr_tracker(marts.fct_workout_session(before)), path, SERIES_KEYS)
